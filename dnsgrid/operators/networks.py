@@ -24,7 +24,7 @@ def _split_cidr(cidr_col: str = "cidr"):
     text = F.trim(F.col(cidr_col))
     parts = F.split(text, "/", -1)
     addr, prefix_text = F.get(parts, 0), F.get(parts, 1)
-    prefix = F.when((F.size(parts) == 2) & prefix_text.rlike(_PREFIX_RE) & (F.length(prefix_text) <= 3),
+    prefix = F.when((F.size(parts) == 2) & prefix_text.rlike(_PREFIX_RE),
                     prefix_text.try_cast("int"))
     return addr, prefix
 
@@ -101,7 +101,7 @@ def dual_stack_blocks(blocks: DataFrame) -> DataFrame:
     text = F.trim(F.col("cidr"))
     parts = F.split(text, "/", -1)
     prefix_text = F.get(parts, 1)
-    prefix = F.when((F.size(parts) == 2) & prefix_text.rlike(_PREFIX_RE) & (F.length(prefix_text) <= 3),
+    prefix = F.when((F.size(parts) == 2) & prefix_text.rlike(_PREFIX_RE),
                     prefix_text.try_cast("int"))
     staged = blocks.select("block_id", *GEO_FIELDS, F.get(parts, 0).alias("_addr"), prefix.alias("prefix"))
     family, _, bits = address_bits("_addr")
