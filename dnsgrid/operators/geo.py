@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from dnsgrid.functions.addresses import ipv4_to_long
 from dnsgrid.operators.records import normalize_log
+from dnsgrid.session import new_run_dir
 from dnsgrid.schemas import DWD_COLUMNS, DWD_FULL_COLUMNS, GEO_FIELDS, TARGET_GEO_FIELDS
 
 # Largest interval index (after /16 expansion) that is broadcast; at roughly
@@ -57,9 +58,10 @@ def build_range_index(ranges: DataFrame, attributes: list[str] | None = None,
                       materialize: bool = True) -> RangeIndex:
     """List each interval under every address block it overlaps.
 
-    ``materialize`` checkpoints the index into the session's checkpoint
-    directory so that counting it and joining it (often twice, for client
-    and target) do not recompute the range-file parsing.
+    ``materialize`` writes the index as a parquet table under the session's
+    checkpoint directory and reads it back, so counting it and joining it
+    (often twice, for client and target) do not recompute the range-file
+    parsing, and the lineage is cut.
     """
     attributes = attributes or list(GEO_FIELDS)
     rows = ranges.select(
@@ -67,12 +69,18 @@ def build_range_index(ranges: DataFrame, attributes: list[str] | None = None,
                              F.shiftright("end_num", bucket_bits))).alias("_rb"),
         F.col("start_num").alias("_rs"), F.col("end_num").alias("_re"), *attributes)
     if materialize:
-        from dnsgrid.session import scratch_root
-        scratch_root(rows.sparkSession)
-        rows = rows.checkpoint(eager=True)
+        rows = write_and_read(rows, "range_index")
     return RangeIndex(rows, rows.count(), attributes, bucket_bits, broadcast_rows)
 
 
+def write_and_read(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as parquet in a fresh scratch folder and read it back."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def lookup_address(df: DataFrame, ip_col: str, index: RangeIndex,
                    names: list[str] | None = None) -> DataFrame:
     """Add the attributes of the interval holding ``ip_col`` (null if none).

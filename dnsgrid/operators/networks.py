@@ -116,9 +116,13 @@ def enrich_dual_stack_geo(clients: DataFrame, blocks: DataFrame, ip_col: str = "
                           broadcast_rows: int = BLOCK_BROADCAST_ROWS) -> DataFrame:
     """Canonical address, family and most specific block holding it strictly inside."""
     family, canonical, bits = address_bits("_raw")
-    addrs = (clients.select(F.col(ip_col).alias("_raw")).distinct()
-                    .select(canonical.alias("address"), family.alias("family"), bits.alias("_bits"))
-                    .where(F.col("family").isNotNull()).dropDuplicates(["address"]))
+    # Parse each distinct spelling once, then merge spellings of one address.
+    # The parse sits in a generator so the optimizer cannot fold the first
+    # distinct into the second and parse every log row instead.
+    spellings = clients.select(F.col(ip_col).alias("_raw")).distinct()
+    parsed = spellings.select(F.inline(F.array(F.struct(
+        canonical.alias("address"), family.alias("family"), bits.alias("_bits")))))
+    addrs = parsed.where(F.col("family").isNotNull()).distinct()
     valid = dual_stack_blocks(blocks)
     prefixes = valid.select("family", "prefix").distinct()  # at most 33 + 129 rows
     probes = (addrs.join(F.broadcast(prefixes), "family")

@@ -13,6 +13,20 @@ from dnsgrid.functions import records as R
 from dnsgrid.schemas import BASE_FIELDS, ODS_COLUMNS
 
 
+def _fields_rows(df: DataFrame, fields, keep: list[str] | None) -> DataFrame:
+    """One row per record whose field array is not null, fields named.
+
+    The array is produced by a generator, which predicates above it cannot be
+    pushed through; otherwise the optimizer would inline the parsing into
+    every pushed-down filter (for example the join-key filters inferred from
+    an address lookup) and parse each message many times.
+    """
+    carried = [F.col(c) for c in (keep or [])]
+    present = F.filter(F.array(fields), lambda a: a.isNotNull())
+    return (df.select(*carried, F.explode(present).alias("_fields"))
+              .select(*carried, *R.name_fields("_fields")))
+
+
 def parse_json_log(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """JSON envelopes to nine named fields.
 
@@ -22,22 +36,13 @@ def parse_json_log(df: DataFrame, value_col: str = "value", keep: list[str] | No
     ``keep`` names input columns carried along (such as the message offset).
     """
     text = F.col(value_col).cast("string")
-    fields = R.nine_fields(R.json_string_member(text, "message"), ",")
-    carried = [F.col(c) for c in (keep or [])]
-    return (df.select(*carried, fields.alias("_fields"))
-              .where(F.col("_fields").isNotNull())
-              .select(*carried, *R.name_fields("_fields")))
+    return _fields_rows(df, R.nine_fields(R.json_string_member(text, "message"), ","), keep)
 
 
 def parse_delimited_log(df: DataFrame, sep: str = "|", value_col: str = "value",
                         keep: list[str] | None = None) -> DataFrame:
     """Bare separated lines to nine named fields; other lines are dropped."""
-    text = F.col(value_col).cast("string")
-    fields = R.nine_fields(text, sep)
-    carried = [F.col(c) for c in (keep or [])]
-    return (df.select(*carried, fields.alias("_fields"))
-              .where(F.col("_fields").isNotNull())
-              .select(*carried, *R.name_fields("_fields")))
+    return _fields_rows(df, R.nine_fields(F.col(value_col).cast("string"), sep), keep)
 
 
 def filter_dated(df: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dnsgrid.operators.geo import RangeIndex, build_range_index, enrich_both_geo, enrich_client_geo
+from dnsgrid.operators.geo import (RangeIndex, build_range_index, enrich_both_geo, enrich_client_geo,
+                                   write_and_read)
 from dnsgrid.operators.records import filter_resolved, normalize_log
 from dnsgrid.schemas import ODS_COLUMNS
-from dnsgrid.session import new_run_dir, scratch_root
+from dnsgrid.session import new_run_dir
 from dnsgrid.sources.ranges import load_ip_ranges
 from dnsgrid.sources.tables import read_table
 
@@ -22,9 +23,19 @@ def ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_ip_ranges(read_table(spark, data_dir, "geo_ranges", ["line"]))
 
 
+_INDEXES: dict[tuple[str, str], RangeIndex] = {}
+
+
 def range_index(spark: SparkSession, data_dir: str) -> RangeIndex:
-    """The range dimension listed per /16 block, materialized and counted."""
-    return build_range_index(ranges(spark, data_dir))
+    """The range dimension listed per /16 block, materialized and counted.
+
+    The range file is fixed for a data set, so the index is built once per
+    session and data folder and shared by every job that looks addresses up.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    if key not in _INDEXES:
+        _INDEXES[key] = build_range_index(ranges(spark, data_dir))
+    return _INDEXES[key]
 
 
 def dwd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +58,12 @@ def normalized_ods(spark: SparkSession, data_dir: str, columns: list[str]) -> Da
     return normalize_log(ods(spark, data_dir)).select(*columns)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by checkpointing into the session's checkpoint folder."""
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "result") -> DataFrame:
+    """Cut lineage: write a (small) result under the scratch root, read it back.
+
+    Jobs that both write a report and return it compute it once this way.
+    """
+    return write_and_read(df, label)
 
 
 def output_dir(spark: SparkSession, out: str | None, label: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dnsgrid.operators import skew
+from dnsgrid.operators.geo import write_and_read
 from dnsgrid.sinks.batch import write_text_lines
 from dnsgrid.sources import exports
 from dnsgrid.sources.tables import read_table
@@ -40,6 +41,6 @@ def multilevel_salted_subnet_histogram(spark: SparkSession, path: str, data_dir:
     as text lines to ``out``; returns the histogram."""
     result = skew.salted_target_subnet_histogram(
         exports.read_text_lines(spark, path), _watchlist(spark, data_dir), hot, levels)
-    result = result.checkpoint(eager=True)
+    result = write_and_read(result, "subnet_histogram")
     write_text_lines(result, out)
     return result
