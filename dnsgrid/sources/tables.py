@@ -12,10 +12,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               columns: list[str] | None = None) -> DataFrame:
-    """Read a parquet table from ``data_dir``; ``columns`` prunes the scan."""
+               columns: list[str] | None = None, spread: bool = True) -> DataFrame:
+    """Read a parquet table from ``data_dir``; ``columns`` prunes the scan.
+
+    ``spread`` redistributes a scan that yields fewer splits than the
+    session's default parallelism (a few large unsplittable files), so the
+    per-row parsing after it uses every core.  Large inputs already have far
+    more splits than cores and are left as they are.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return spread_narrow_scan(df) if spread else df
+
+
+def spread_narrow_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition when a batch scan has too few partitions."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType,
