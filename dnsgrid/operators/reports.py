@@ -178,3 +178,27 @@ def day_edge_records(ods: DataFrame, year: str, month: str, day: str, n: int = 2
 def day_slice(ods: DataFrame, year: str, month: str, day: str, n: int = 100) -> DataFrame:
     """A repeatable slice of n rows of one day: the first by all columns."""
     return filter_day(ods, year, month, day).orderBy(*_asc(ODS_COLUMNS)).limit(n)
+
+
+def resolver_site_load(ods: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Rows and non-zero response codes per resolver, labelled with its site.
+
+    The log is first reduced to one row per resolver address (map-side
+    partial counts), so the join with the inventory touches only a handful
+    of rows.  An address listed more than once takes its smallest site;
+    resolvers missing from the inventory keep a null site.
+    """
+    per_resolver = ods.groupBy("dns_ip").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.count(F.when(F.col("rcode") != "0", F.lit(1))).alias("errors"))
+    sites = (hosts.select(F.trim("address").alias("dns_ip"), "site")
+                  .groupBy("dns_ip").agg(F.min("site").alias("site")))
+    return (per_resolver.join(sites, "dns_ip", "left")
+                        .select("site", "dns_ip", "cnt", "errors"))
+
+
+def country_error_counts(dwd: DataFrame) -> DataFrame:
+    """Rows and non-zero response codes per client country, null country included."""
+    return dwd.groupBy("country").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.count(F.when(F.col("rcode") != "0", F.lit(1))).alias("errors"))

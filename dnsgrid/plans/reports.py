@@ -173,3 +173,16 @@ def multilevel_salted_client_histogram(spark: SparkSession, data_dir: str, hot:
     """The per-target client histogram de-salted in stages 100, 9, 1."""
     rows = filter_resolved(common.ods(spark, data_dir))
     return skew.salted_target_client_histogram(rows, _watchlist(spark, data_dir), hot, levels)
+
+
+def resolver_site_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and error counts per resolver and its site."""
+    return rep.resolver_site_load(common.ods(spark, data_dir, ["dns_ip", "rcode"]),
+                                  read_table(spark, data_dir, "resolver_hosts", ["address", "site"]))
+
+
+def country_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and non-zero response codes per client country."""
+    rows = common.ods(spark, data_dir, ["client_ip", "rcode"])
+    located = lookup_address(rows, "client_ip", common.range_index(spark, data_dir), ["country"])
+    return rep.country_error_counts(located)

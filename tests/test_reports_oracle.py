@@ -31,6 +31,8 @@ JOBS = [
     (reports.target_client_histogram, False),
     (reports.salted_target_client_histogram, False),
     (reports.multilevel_salted_client_histogram, False),
+    (reports.resolver_site_load, False),
+    (reports.country_error_counts, False),
     (warehouse.load_ip_ranges, False),
     (warehouse.batch_ods_to_dwd, False),
     (warehouse.trial_enrich_day, False),
