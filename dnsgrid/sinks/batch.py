@@ -55,3 +55,9 @@ def write_text_lines(df: DataFrame, path: str, sep: str = "\t", single_file: boo
     if single_file:
         out = out.coalesce(1)
     out.write.mode(mode).text(path)
+
+
+def save_partitioned_table(df: DataFrame, table: str, partition_cols: list[str] | None = None,
+                           fmt: str = "parquet", mode: str = "append") -> None:
+    """Append to (or create) a day-partitioned catalog table."""
+    (df.write.format(fmt).mode(mode).partitionBy(*(partition_cols or DATE_PARTS)).saveAsTable(table))

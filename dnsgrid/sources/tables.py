@@ -42,3 +42,9 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType,
     instead of letting partition discovery turn them into integers.
     """
     return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
+
+
+def scan_catalog_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
+    """Read a catalog table by name; ``columns`` prunes the scan."""
+    df = spark.table(table)
+    return df.select(*columns) if columns else df

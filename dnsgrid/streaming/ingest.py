@@ -39,10 +39,10 @@ def keyed_ods_records(messages: DataFrame, keep: list[str] | None = None) -> Dat
     return rows.select(*keep, *KEYED_ODS_COLUMNS)
 
 
-def start_table_append(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+def start_table_append(rows: DataFrame, path: str | None, checkpoint: str, trigger: dict | None = None,
                        fmt: str = "parquet", one_file_per_day: bool = False,
-                       query_name: str | None = None) -> StreamingQuery:
-    """Append a stream to a day-partitioned table.
+                       query_name: str | None = None, table: str | None = None) -> StreamingQuery:
+    """Append a stream to a day-partitioned table at ``path`` or catalog ``table``.
 
     ``one_file_per_day`` routes each day's rows of a micro-batch to a single
     task, giving one file per day partition per micro-batch; bound the batch
@@ -55,4 +55,4 @@ def start_table_append(rows: DataFrame, path: str, checkpoint: str, trigger: dic
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start(path)
+    return writer.toTable(table) if table else writer.start(path)

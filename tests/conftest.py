@@ -35,7 +35,8 @@ def sf0001(data_root) -> str:
 def spark():
     session = build_session("dnsgrid-tests", master="local[4]",
                             conf={"spark.sql.shuffle.partitions": "8",
-                                  "spark.default.parallelism": "8"})
+                                  "spark.default.parallelism": "8",
+                                  "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="dnsgrid-wh-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dnsgrid-ckpt-"))
