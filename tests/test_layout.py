@@ -62,3 +62,20 @@ def test_trial_enrich_day_limits_rows(spark, sf0001, workdir):
     rows = warehouse.trial_enrich_day(spark, sf0001, "2026", "03", "05", n=7, out=f"{workdir}/t")
     assert rows.count() == 7
     assert warehouse.trial_enrich_day(spark, sf0001, "zz", "zz", "zz", out=f"{workdir}/u").count() == 0
+
+
+def test_large_day_slice_is_a_sub_multiset(spark, sf001):
+    from collections import Counter
+
+    from dnsgrid.operators.reports import day_slice
+    from dnsgrid.plans.common import ods
+    rows = ods(spark, sf001)
+    day = Counter(map(tuple, rows.where("year = '2026' AND month = '03' AND day = '04'").collect()))
+    picked = day_slice(rows, "2026", "03", "04", n=300, exact_rows=10)
+    got = Counter(map(tuple, picked.collect()))
+    assert sum(got.values()) == 300
+    assert all(got[k] <= day[k] for k in got)
+    again = Counter(map(tuple, day_slice(rows, "2026", "03", "04", n=300, exact_rows=10).collect()))
+    assert again == got
+    everything = day_slice(rows, "2026", "03", "04", n=10 ** 6, exact_rows=10)
+    assert everything.count() == sum(day.values())
