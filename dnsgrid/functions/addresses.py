@@ -87,25 +87,40 @@ def ipv6_groups(col) -> Column:
     return F.transform(raw, lambda g: F.lower(F.conv(g, 16, 16)))
 
 
+def ipv6_zero_map(groups) -> Column:
+    """Eight characters, '1' where a group is zero, '0' elsewhere."""
+    return F.concat_ws("", F.transform(_c(groups), lambda x: F.when(x == "0", "1").otherwise("0")))
+
+
+def longest_zero_run(zero_map) -> Column:
+    """struct(len, pos) of the longest run of two or more zero groups (first on
+    ties, 1-based position), or null when there is none."""
+    z = _c(zero_map)
+    runs = F.array(*[F.struct(F.lit(n).alias("len"), F.instr(z, "1" * n).alias("pos"))
+                     for n in range(8, 1, -1)])
+    return F.get(F.filter(runs, lambda r: r["pos"] > 0), 0)
+
+
+def ipv6_text(groups, run) -> Column:
+    """RFC 5952 text from eight normalized groups and their longest zero run."""
+    g, r = _c(groups), _c(run)
+    pos, length = r["pos"], r["len"]
+    head = F.concat_ws(":", F.slice(g, F.lit(1), pos - 1))
+    tail = F.concat_ws(":", F.slice(g, pos + length, F.lit(9) - pos - length))
+    return (F.when(g.isNull(), F.lit(None).cast("string"))
+             .when(r.isNull(), F.concat_ws(":", g))
+             .otherwise(F.concat(head, F.lit("::"), tail)))
+
+
 def ipv6_canonical(groups) -> Column:
     """RFC 5952 text for eight normalized hex groups.
 
     The longest run of two or more zero groups becomes '::' (the first run on
-    ties); every other group is written without leading zeros.
+    ties); every other group is written without leading zeros.  For large
+    inputs compute the zero map and the run as columns first (see
+    ``dnsgrid.operators.networks.with_address_parts``) to keep plans small.
     """
-    g = _c(groups)
-    zero_map = F.concat_ws("", F.transform(g, lambda x: F.when(x == "0", "1").otherwise("0")))
-    run_len = F.lit(0)
-    run_pos = F.lit(0)
-    for length in range(2, 9):  # later (longer) matches override shorter ones
-        pos = F.instr(zero_map, "1" * length)
-        run_len = F.when(pos > 0, F.lit(length)).otherwise(run_len)
-        run_pos = F.when(pos > 0, pos).otherwise(run_pos)
-    plain = F.concat_ws(":", g)
-    head = F.concat_ws(":", F.slice(g, F.lit(1), run_pos - 1))
-    tail = F.concat_ws(":", F.slice(g, run_pos + run_len, F.greatest(F.lit(0), F.lit(9) - run_pos - run_len)))
-    abbreviated = F.concat(head, F.lit("::"), tail)
-    return F.when(g.isNull(), F.lit(None)).when(run_len >= 2, abbreviated).otherwise(plain)
+    return ipv6_text(groups, longest_zero_run(ipv6_zero_map(groups)))
 
 
 def ipv6_bits(groups) -> Column:

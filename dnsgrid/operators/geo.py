@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsgrid.functions.addresses import ipv4_to_long
+from dnsgrid.operators.barriers import fence
 from dnsgrid.operators.records import normalize_log
 from dnsgrid.session import new_run_dir
 from dnsgrid.schemas import DWD_COLUMNS, DWD_FULL_COLUMNS, GEO_FIELDS, TARGET_GEO_FIELDS
@@ -91,8 +92,8 @@ def lookup_address(df: DataFrame, ip_col: str, index: RangeIndex,
     names = names or index.attributes
     renamed = [F.col(a).alias(n) for a, n in zip(index.attributes, names)]
     ip_name, bucket_name = f"_ip_{ip_col}", f"_bk_{ip_col}"
-    keyed = df.withColumn(ip_name, ipv4_to_long(ip_col)).withColumn(
-        bucket_name, F.shiftright(F.col(ip_name), index.bucket_bits))
+    keyed = fence(df.withColumn(ip_name, ipv4_to_long(ip_col)).withColumn(
+        bucket_name, F.shiftright(F.col(ip_name), index.bucket_bits)))
     idx = index.rows.select("_rb", "_rs", "_re", *renamed)
 
     if index.broadcastable:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsgrid.functions import addresses as A
+from dnsgrid.operators.barriers import fence
 from dnsgrid.schemas import GEO_FIELDS
 
 BLOCK_BROADCAST_ROWS = 2_000_000
@@ -85,15 +86,22 @@ def enrich_cidr_geo(clients: DataFrame, blocks: DataFrame, ip_col: str = "client
     return addrs.select("client_ip").join(best, "client_ip", "left")
 
 
-def address_bits(col: str = "address"):
-    """(family, canonical text, bit string) of an IPv4 or IPv6 text, or nulls."""
-    c = F.col(col)
-    v4 = A.ipv4_to_long(c)
-    v6 = A.ipv6_groups(c)
-    family = F.when(v4.isNotNull(), F.lit(4)).when(v6.isNotNull(), F.lit(6))
-    canonical = F.when(v4.isNotNull(), A.long_to_ipv4(v4)).otherwise(A.ipv6_canonical(v6))
-    bits = F.when(v4.isNotNull(), A.ipv4_bits(v4)).otherwise(A.ipv6_bits(v6))
-    return family, canonical, bits
+def with_address_parts(df: DataFrame, col: str) -> DataFrame:
+    """Add ``family`` (4, 6 or null), canonical ``address`` text and ``_bits``.
+
+    Built in stages, each stage's results referenced as columns by the
+    next, so the parsers appear once in the plan instead of being inlined
+    into every expression that uses them.
+    """
+    staged = df.select("*", A.ipv4_to_long(col).alias("_v4"), A.ipv6_groups(col).alias("_v6"))
+    staged = staged.select("*", A.ipv6_zero_map("_v6").alias("_zeros"))
+    staged = staged.select("*", A.longest_zero_run("_zeros").alias("_run"))
+    v4, v6 = F.col("_v4"), F.col("_v6")
+    return staged.select(
+        *df.columns,
+        F.when(v4.isNotNull(), F.lit(4)).when(v6.isNotNull(), F.lit(6)).alias("family"),
+        F.when(v4.isNotNull(), A.long_to_ipv4(v4)).otherwise(A.ipv6_text(v6, "_run")).alias("address"),
+        F.when(v4.isNotNull(), A.ipv4_bits(v4)).otherwise(A.ipv6_bits(v6)).alias("_bits"))
 
 
 def dual_stack_blocks(blocks: DataFrame) -> DataFrame:
@@ -101,27 +109,23 @@ def dual_stack_blocks(blocks: DataFrame) -> DataFrame:
     text = F.trim(F.col("cidr"))
     parts = F.split(text, "/", -1)
     prefix_text = F.get(parts, 1)
-    prefix = F.when((F.size(parts) == 2) & prefix_text.rlike(_PREFIX_RE),
-                    prefix_text.try_cast("int"))
+    prefix = F.when((F.size(parts) == 2) & prefix_text.rlike(_PREFIX_RE), prefix_text.try_cast("int"))
     staged = blocks.select("block_id", *GEO_FIELDS, F.get(parts, 0).alias("_addr"), prefix.alias("prefix"))
-    family, _, bits = address_bits("_addr")
-    return (staged.select("*", family.alias("family"), bits.alias("_bits"))
-                  .where(F.col("family").isNotNull() & F.col("prefix").isNotNull()
-                         & (F.col("prefix") <= F.when(F.col("family") == 4, 32).otherwise(128)))
-                  .select("block_id", "family", "prefix",
-                          F.expr("substring(_bits, 1, prefix)").alias("_net"), *GEO_FIELDS))
+    return (fence(with_address_parts(staged, "_addr"))
+            .where(F.col("family").isNotNull() & F.col("prefix").isNotNull()
+                   & (F.col("prefix") <= F.when(F.col("family") == 4, 32).otherwise(128)))
+            .select("block_id", "family", "prefix",
+                    F.expr("substring(_bits, 1, prefix)").alias("_net"), *GEO_FIELDS))
 
 
 def enrich_dual_stack_geo(clients: DataFrame, blocks: DataFrame, ip_col: str = "client_ip",
                           broadcast_rows: int = BLOCK_BROADCAST_ROWS) -> DataFrame:
     """Canonical address, family and most specific block holding it strictly inside."""
-    family, canonical, bits = address_bits("_raw")
     # Parse each distinct spelling once, then merge spellings of one address.
-    # The parse sits in a generator so the optimizer cannot fold the first
-    # distinct into the second and parse every log row instead.
+    # The fence keeps the optimizer from folding the first distinct into the
+    # second (parsing every log row) and from inlining the parse into filters.
     spellings = clients.select(F.col(ip_col).alias("_raw")).distinct()
-    parsed = spellings.select(F.inline(F.array(F.struct(
-        canonical.alias("address"), family.alias("family"), bits.alias("_bits")))))
+    parsed = fence(with_address_parts(spellings, "_raw").select("address", "family", "_bits"))
     addrs = parsed.where(F.col("family").isNotNull()).distinct()
     valid = dual_stack_blocks(blocks)
     prefixes = valid.select("family", "prefix").distinct()  # at most 33 + 129 rows
