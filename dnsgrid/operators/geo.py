@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsgrid.functions.addresses import ipv4_to_long
-from dnsgrid.operators.barriers import fence
 from dnsgrid.operators.records import normalize_log
 from dnsgrid.session import new_run_dir
 from dnsgrid.schemas import DWD_COLUMNS, DWD_FULL_COLUMNS, GEO_FIELDS, TARGET_GEO_FIELDS
@@ -92,8 +91,11 @@ def lookup_address(df: DataFrame, ip_col: str, index: RangeIndex,
     names = names or index.attributes
     renamed = [F.col(a).alias(n) for a, n in zip(index.attributes, names)]
     ip_name, bucket_name = f"_ip_{ip_col}", f"_bk_{ip_col}"
-    keyed = fence(df.withColumn(ip_name, ipv4_to_long(ip_col)).withColumn(
-        bucket_name, F.shiftright(F.col(ip_name), index.bucket_bits)))
+    # Keys are never null (-1 matches no interval): the optimizer then infers
+    # no null-check filters from the join keys, which it would push below
+    # this projection with the address parsing copied into them.
+    keyed = df.withColumn(ip_name, F.coalesce(ipv4_to_long(ip_col), F.lit(-1).cast("long"))).withColumn(
+        bucket_name, F.shiftright(F.col(ip_name), index.bucket_bits))
     idx = index.rows.select("_rb", "_rs", "_re", *renamed)
 
     if index.broadcastable:
@@ -101,7 +103,7 @@ def lookup_address(df: DataFrame, ip_col: str, index: RangeIndex,
                 & (keyed[ip_name] <= idx["_re"]))
         joined = keyed.join(F.broadcast(idx), cond, "left")
     else:
-        addresses = keyed.select(ip_name, bucket_name).where(F.col(ip_name).isNotNull()).distinct()
+        addresses = keyed.select(ip_name, bucket_name).where(F.col(ip_name) >= 0).distinct()
         cond = ((addresses[bucket_name] == idx["_rb"]) & (idx["_rs"] <= addresses[ip_name])
                 & (addresses[ip_name] <= idx["_re"]))
         located = addresses.join(idx, cond, "inner").select(ip_name, *names)
