@@ -50,14 +50,15 @@ def compact_day(spark: SparkSession, data_dir: str, year: str = DEFAULT_YEAR,
                 source: str | None = None, target: str | None = None) -> DataFrame:
     """Copy one day of the full detail table into the compacted table.
 
-    ``source`` is an existing full detail table; when absent it is built
-    first.  Returns the day's partition as stored in ``target``.
+    ``source`` is an existing full detail table.  Without one, the full
+    detail rows are derived from the raw table on the fly; the day filter
+    then reaches the raw scan, so only that day is enriched.  Returns the
+    day's partition as stored in ``target``.
     """
-    if source is None:
-        source = common.output_dir(spark, None, "dwd_full")
-        write_partitioned(common.dwd_full(spark, data_dir), source)
+    rows = (read_partitioned(spark, source, DWD_FULL_SCHEMA) if source is not None
+            else common.dwd_full(spark, data_dir))
     target = common.output_dir(spark, target, "dwd_full_compacted")
-    compact_one_day(read_partitioned(spark, source, DWD_FULL_SCHEMA), target, year, month, day, files)
+    compact_one_day(rows, target, year, month, day, files)
     stored = read_partitioned(spark, target, DWD_FULL_SCHEMA)
     return stored.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
 
