@@ -52,6 +52,11 @@ def keep_listed(df: DataFrame, col: str, listed: DataFrame,
     return df.join(keys, col, "left_semi")
 
 
+def keep_values(df: DataFrame, col: str, values: list[str]) -> DataFrame:
+    """Rows whose ``col`` is one of a short literal list of addresses."""
+    return df.where(F.col(col).isin([v.strip() for v in values]))
+
+
 def top_clients(df: DataFrame, n: int = 10) -> DataFrame:
     """Busiest client_ip values, compared as exact text."""
     return top_counts(df, ["client_ip"], n)

@@ -8,6 +8,7 @@ cannot be told apart from a record by position alone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dnsgrid.operators.records import dedup_records, normalize_log
 from dnsgrid.schemas import BASE_SCHEMA
@@ -38,3 +39,17 @@ def normalize_csv_export(spark: SparkSession, path: str) -> DataFrame:
 def dedup_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Normalized export records, one copy of each across the whole input."""
     return dedup_records(normalize_csv_export(spark, path))
+
+
+def read_delimited_text(spark: SparkSession, path: str, fields: dict[str, int], sep: str = ",",
+                        min_fields: int = 0) -> DataFrame:
+    """Text lines split on ``sep`` (no quoting), fields picked by 0-based position.
+
+    Lines with fewer than ``min_fields`` fields are skipped; a missing field
+    reads as null.
+    """
+    parts = F.split(F.col("value"), "\\" + sep if sep in ".|^$*+?()[]{}\\" else sep, -1)
+    lines = read_text_lines(spark, path).select(parts.alias("_f"))
+    if min_fields:
+        lines = lines.where(F.size("_f") >= min_fields)
+    return lines.select(*[F.get(F.col("_f"), pos).alias(name) for name, pos in fields.items()])

@@ -48,6 +48,15 @@ def start_foreach(rows: DataFrame, handler: Callable[[DataFrame, int], None], ch
                 .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def start_console(rows: DataFrame, checkpoint: str, output_mode: str = "append", num_rows: int = 20,
+                  truncate: bool = False, trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch (or the full result in complete mode) to stdout."""
+    return (rows.writeStream.format("console").outputMode(output_mode)
+                .option("numRows", str(num_rows)).option("truncate", str(truncate).lower())
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
 def start_csv(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
               header: bool = True) -> StreamingQuery:
     """Append CSV files with a header line; exactly-once through the sink log."""

@@ -98,3 +98,17 @@ def test_dedup_is_global(spark):
     out = rec.dedup_records(rec.normalize_log(df))
     assert out.count() == 1
     assert out.where(F.col("domain") == "www.example.com").count() == 1
+
+
+def test_literal_watch_values(spark):
+    from dnsgrid.operators.reports import keep_values
+    df = _base(spark, [_row(target_ip="1.1.1.1"), _row(target_ip="2.2.2.2"), _row(target_ip=None)])
+    assert [r.target_ip for r in keep_values(df, "target_ip", ["1.1.1.1 ", "9.9.9.9"]).collect()] == ["1.1.1.1"]
+
+
+def test_delimited_text_by_position(spark, workdir):
+    from dnsgrid.sources.exports import read_delimited_text
+    with open(f"{workdir}/lines.txt", "w") as fh:
+        fh.write("a,b,c,d\nshort,x\n\"q,r\",s,t,u\n")
+    rows = read_delimited_text(spark, workdir, {"client_ip": 0, "target_ip": 3}, min_fields=4).collect()
+    assert [tuple(r) for r in rows] == [("a", "d"), ('"q', "t")]

@@ -141,3 +141,9 @@ def test_jdbc_sink_inserts_each_batch(spark, workdir):
     assert sum(n for _, n in calls) == 3
     handler = sinks.jdbc_batches("jdbc:none://example", "dns_log")
     assert callable(handler)
+
+
+def test_console_preview_runs(spark, workdir):
+    src_dir = _write_batches(spark, f"{workdir}/in", [[_pipe(1, "a", "20260328100000")]])
+    rows = windows.pipe_records(file_messages(spark, src_dir + "/*"))
+    run_to_end(sinks.start_console(rows, f"{workdir}/ck", trigger={"availableNow": True}))
