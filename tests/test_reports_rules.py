@@ -71,3 +71,20 @@ def test_hot_routing_partitions(spark):
     assert {r.p for r in parts if r.country not in ("中国", "日本")} == {2}
     counts = {r.country: r.cnt for r in skew.country_counts_hot_routing(df).collect()}
     assert counts == {"中国": 50, "日本": 20, "美国": 5, None: 3}
+
+
+def test_sampled_frequency_within_binomial_bounds(spark, sf001):
+    import math
+
+    from dnsgrid.plans import reports as jobs
+    full = {r.target_ip: r["count"] for r in spark.read.parquet(f"{sf001}/dns_ods.parquet")
+            .where("length(target_ip) >= 7").groupBy("target_ip").count().collect()}
+    total = sum(full.values())
+    for seed in (1, 2):
+        sample = jobs.sampled_target_frequency(spark, sf001, seed=seed).collect()
+        counts = [r.cnt for r in sample]
+        assert counts == sorted(counts)
+        assert all(1 <= r.cnt <= full[r.target_ip] for r in sample)
+        assert abs(sum(counts) - 0.01 * total) <= 4 * math.sqrt(0.01 * total) + 1
+        misses = [t for t, m in full.items() if m >= 3000 and t not in {r.target_ip for r in sample}]
+        assert not misses
