@@ -127,7 +127,7 @@ def test_pipe_csv_round_trip(spark, workdir):
 
 
 def test_jdbc_sink_inserts_each_batch(spark, workdir):
-    # The JDBC writer is exercised through the same foreachBatch contract with a
+    # The JDBC writer is exercised through the same foreachBatch interface with a
     # file target, since no database is available here.
     calls = []
 
