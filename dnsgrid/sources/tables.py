@@ -28,10 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 def spread_narrow_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Round-robin repartition when a batch scan has too few partitions."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType,
