@@ -18,6 +18,11 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def strip_whitespace(col) -> Column:
+    """Remove surrounding white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_c(col), r"^\s+|\s+\z", "")
+
+
 def strip_trailing(col, sep: str) -> Column:
     """Remove every trailing ``sep`` character (a log writer's padding)."""
     return F.regexp_replace(_c(col), "[" + "\\" + sep + "]+\\z", "")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsgrid.functions import addresses as A
+from dnsgrid.functions.records import strip_whitespace
 from dnsgrid.operators.barriers import fence
 from dnsgrid.schemas import GEO_FIELDS
 
@@ -22,7 +23,7 @@ _PREFIX_RE = r"^[0-9]+\z"
 
 
 def _split_cidr(cidr_col: str = "cidr"):
-    text = F.trim(F.col(cidr_col))
+    text = strip_whitespace(cidr_col)
     parts = F.split(text, "/", -1)
     addr, prefix_text = F.get(parts, 0), F.get(parts, 1)
     prefix = F.when((F.size(parts) == 2) & prefix_text.rlike(_PREFIX_RE),
@@ -106,7 +107,7 @@ def with_address_parts(df: DataFrame, col: str) -> DataFrame:
 
 def dual_stack_blocks(blocks: DataFrame) -> DataFrame:
     """Valid IPv4 and IPv6 blocks: family, prefix, network bits and attributes."""
-    text = F.trim(F.col("cidr"))
+    text = strip_whitespace("cidr")
     parts = F.split(text, "/", -1)
     prefix_text = F.get(parts, 1)
     prefix = F.when((F.size(parts) == 2) & prefix_text.rlike(_PREFIX_RE), prefix_text.try_cast("int"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dnsgrid.functions.records import hour_of_day
+from dnsgrid.functions.records import hour_of_day, strip_whitespace
 from dnsgrid.operators.records import filter_day, filter_unresolved
 from dnsgrid.schemas import GEO_FIELDS, ODS_COLUMNS
 
@@ -37,7 +37,7 @@ def top_counts(df: DataFrame, keys: list[str], n: int) -> DataFrame:
 def listed_addresses(watchlist: DataFrame, kind: str) -> DataFrame:
     """Distinct trimmed addresses of one kind ('client' or 'target')."""
     return (watchlist.where(F.col("kind") == kind)
-                     .select(F.trim("address").alias("address")).distinct())
+                     .select(strip_whitespace("address").alias("address")).distinct())
 
 
 def keep_listed(df: DataFrame, col: str, listed: DataFrame,
@@ -226,7 +226,7 @@ def resolver_site_load(ods: DataFrame, hosts: DataFrame) -> DataFrame:
     per_resolver = ods.groupBy("dns_ip").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.count(F.when(F.col("rcode") != "0", F.lit(1))).alias("errors"))
-    sites = (hosts.select(F.trim("address").alias("dns_ip"), "site")
+    sites = (hosts.select(strip_whitespace("address").alias("dns_ip"), "site")
                   .groupBy("dns_ip").agg(F.min("site").alias("site")))
     return (per_resolver.join(sites, "dns_ip", "left")
                         .select("site", "dns_ip", "cnt", "errors"))

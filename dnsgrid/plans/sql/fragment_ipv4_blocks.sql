@@ -1,5 +1,5 @@
 blk_split AS (
-  SELECT *, string_split(trim(cidr), '/') AS parts FROM cidr_blocks
+  SELECT *, string_split(regexp_replace(cidr, '^\s+|\s+$', '', 'g'), '/') AS parts FROM cidr_blocks
 ),
 blk_parsed AS (
   SELECT *, parts[1] AS addr,

@@ -1,5 +1,5 @@
 WITH listed AS (
-  SELECT DISTINCT trim(address) AS address FROM watchlist WHERE kind = 'client'
+  SELECT DISTINCT regexp_replace(address, '^\s+|\s+$', '', 'g') AS address FROM watchlist WHERE kind = 'client'
 ),
 counted AS (
   SELECT client_ip, lower(domain) AS domain, count(*) AS cnt FROM dns_ods

@@ -85,3 +85,10 @@ def test_ipv4_numbers_agree_with_ipaddress(spark):
     df = spark.createDataFrame([(v,) for v in values], "ip string")
     out = df.select("ip", A.ipv4_to_long("ip").alias("n"), A.long_to_ipv4(A.ipv4_to_long("ip")).alias("back"))
     assert all(r.n == int(ipaddress.IPv4Address(r.ip)) and r.back == r.ip for r in out.collect())
+
+
+def test_blocks_trim_all_surrounding_white_space(spark):
+    blocks = _blocks(spark, ["\t10.0.0.0/8 \n", "10.0.0.0 /8"])
+    ranges, rejected = N.cidr_blocks_to_ranges(blocks)
+    assert [r.block_id for r in ranges.collect()] == [1]
+    assert [r.block_id for r in rejected.collect()] == [2]
