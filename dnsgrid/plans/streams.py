@@ -18,7 +18,7 @@ from dnsgrid.schemas import (BASE_FIELDS, DWD_SCHEMA, KEYED_DOC_COLUMNS, KEYED_O
                              KEYED_ODS_SCHEMA, ODS_SCHEMA, BASE_SCHEMA)
 from dnsgrid.sources.tables import read_partitioned
 from dnsgrid.streaming import ingest, sinks, upsert, windows
-from dnsgrid.streaming.control import drain, run_to_end
+from dnsgrid.streaming.control import run_to_end, stop_after_batches
 from dnsgrid.streaming.sources import file_messages, table_stream
 
 MESSAGES_GLOB = "dns_messages.parquet"
@@ -100,7 +100,12 @@ def stream_pipe_to_csv(spark: SparkSession, data_dir: str, out: str | None = Non
     """Append pipe-topic records as CSV files with a header, every minute."""
     path, ckpt = _dirs(spark, "pipe_csv", out, checkpoint)
     rows = windows.pipe_records(messages(spark, data_dir))
-    drain(sinks.start_csv(rows, path, ckpt, trigger={"processingTime": trigger_every}))
+    query = sinks.start_csv(rows, path, ckpt, trigger={"processingTime": trigger_every})
+    # Without a per-trigger limit the first trigger takes every landed file,
+    # so a finished export is fully written once that batch commits.
+    stop_after_batches(query, batches=1)
+    if query.exception() is not None:
+        raise query.exception()
     return (spark.read.schema(BASE_SCHEMA).options(header="true", quote='"', escape='"').csv(path)
                  .select(*BASE_FIELDS))
 

@@ -15,10 +15,40 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def drain(query: StreamingQuery) -> StreamingQuery:
-    """Process everything available now, then stop a continuously triggered query."""
-    query.processAllAvailable()
+def _offsets_known(query: StreamingQuery) -> bool:
+    """Whether every source reports its latest available offset (Kafka does,
+    file sources do not)."""
+    progress = query.lastProgress
+    sources = (progress or {}).get("sources") or []
+    return bool(sources) and all(src.get("latestOffset") not in (None, "None") for src in sources)
+
+
+def caught_up(query: StreamingQuery) -> bool:
+    """True when the last micro-batch read every source up to its latest offset."""
+    progress = query.lastProgress
+    if not progress or query.status.get("isTriggerActive") or not _offsets_known(query):
+        return False
+    return all(src.get("endOffset") == src.get("latestOffset") for src in progress["sources"])
+
+
+def drain(query: StreamingQuery, timeout_s: float = 3600.0, poll_s: float = 0.1) -> StreamingQuery:
+    """Stop a continuously triggered query once it has consumed what is available.
+
+    When sources report their latest offsets, the last progress report tells
+    as soon as a batch is committed; otherwise (file sources) the query waits
+    for a trigger that finds no new data, at most one trigger interval.
+    """
+    deadline = time.monotonic() + timeout_s
+    while time.monotonic() < deadline and query.isActive and not query.lastProgress:
+        time.sleep(poll_s)
+    while (time.monotonic() < deadline and query.isActive and _offsets_known(query)
+           and not caught_up(query)):
+        time.sleep(poll_s)
+    if query.isActive and not caught_up(query):
+        query.processAllAvailable()
     query.stop()
+    if query.exception() is not None:
+        raise query.exception()
     return query
 
 

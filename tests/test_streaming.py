@@ -117,9 +117,8 @@ def test_pipe_csv_round_trip(spark, workdir):
                (3, "dns-pipe", "a|b|c"), (4, "dns-json", "{}")]
     src_dir = _write_batches(spark, f"{workdir}/in", [records])
     out = f"{workdir}/csv"
-    from dnsgrid.streaming.control import drain
     rows = windows.pipe_records(file_messages(spark, src_dir + "/*"))
-    drain(sinks.start_csv(rows, out, f"{workdir}/ck", trigger={"processingTime": "60 seconds"}))
+    run_to_end(sinks.start_csv(rows, out, f"{workdir}/ck", trigger={"availableNow": True}))
     with open(next(os.path.join(out, f) for f in os.listdir(out) if f.endswith(".csv"))) as fh:
         assert fh.readline().strip() == "client_ip,domain,time,target_ip,rcode,query_type,authority_record,add_msg,dns_ip"
     back = spark.read.options(header="true", escape='"').csv(out).collect()
