@@ -61,10 +61,11 @@ def ingest_ods_large_files(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def ingest_keyed_ods(spark: SparkSession, data_dir: str, out: str | None = None,
-                     checkpoint: str | None = None) -> DataFrame:
+                     checkpoint: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Append keyed ODS rows (record id, integer rcode) to a day-partitioned table."""
     table, ckpt = _dirs(spark, "ingest_keyed_ods", out, checkpoint)
-    run_to_end(ingest.start_table_append(ingest.keyed_ods_records(messages(spark, data_dir)), table, ckpt))
+    src = source if source is not None else messages(spark, data_dir)
+    run_to_end(ingest.start_table_append(ingest.keyed_ods_records(src), table, ckpt))
     return read_partitioned(spark, table, KEYED_ODS_SCHEMA)
 
 
@@ -96,10 +97,14 @@ def upsert_keyed_ods(spark: SparkSession, data_dir: str, out: str | None = None,
 
 
 def stream_pipe_to_csv(spark: SparkSession, data_dir: str, out: str | None = None,
-                       checkpoint: str | None = None, trigger_every: str = "60 seconds") -> DataFrame:
-    """Append pipe-topic records as CSV files with a header, every minute."""
+                       checkpoint: str | None = None, trigger_every: str = "60 seconds",
+                       source: DataFrame | None = None) -> DataFrame:
+    """Append pipe-topic records as CSV files with a header, every minute.
+
+    With Kafka, bound each trigger with ``max_per_trigger=90_000_000``.
+    """
     path, ckpt = _dirs(spark, "pipe_csv", out, checkpoint)
-    rows = windows.pipe_records(messages(spark, data_dir))
+    rows = windows.pipe_records(source if source is not None else messages(spark, data_dir))
     query = sinks.start_csv(rows, path, ckpt, trigger={"processingTime": trigger_every})
     # Without a per-trigger limit the first trigger takes every landed file,
     # so a finished export is fully written once that batch commits.
@@ -111,42 +116,50 @@ def stream_pipe_to_csv(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def stream_parse_preview(spark: SparkSession, data_dir: str, out: str | None = None,
-                         checkpoint: str | None = None) -> DataFrame:
+                         checkpoint: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Print each micro-batch of parsed JSON-topic records; return all of them."""
     log, ckpt = _dirs(spark, "parse_preview", out, checkpoint)
-    rows = parse_json_log(ingest.json_topic(messages(spark, data_dir)))
+    rows = parse_json_log(ingest.json_topic(source if source is not None else messages(spark, data_dir)))
     run_to_end(sinks.start_foreach(rows, sinks.preview_and_log(log), ckpt))
     return sinks.read_batch_log(spark, log).select(*BASE_FIELDS)
 
 
 def follow_ods_stream(spark: SparkSession, data_dir: str, out: str | None = None,
-                      checkpoint: str | None = None) -> DataFrame:
-    """Follow the ODS table as a stream, printing each micro-batch."""
+                      checkpoint: str | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Follow the ODS table as a stream, printing each micro-batch.
+
+    ``source`` may be any ODS stream, such as ``catalog_table_stream``.
+    """
     log, ckpt = _dirs(spark, "follow_ods", out, checkpoint)
-    rows = table_stream(spark, data_dir, ODS_SCHEMA, glob=ODS_GLOB)
+    rows = source if source is not None else table_stream(spark, data_dir, ODS_SCHEMA, glob=ODS_GLOB)
     run_to_end(sinks.start_foreach(rows, sinks.preview_and_log(log), ckpt))
     return sinks.read_batch_log(spark, log).select(*ODS_SCHEMA.fieldNames())
 
 
 def stream_ods_to_dwd(spark: SparkSession, data_dir: str, out: str | None = None,
-                      checkpoint: str | None = None) -> DataFrame:
-    """Follow the ODS table, add client location, append to the DWD table."""
+                      checkpoint: str | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Follow the ODS table, add client location, append to the DWD table.
+
+    The range index is built when the query starts; restart the query to
+    pick up a new range file.
+    """
     table, ckpt = _dirs(spark, "stream_dwd", out, checkpoint)
-    rows = enrich_client_geo(table_stream(spark, data_dir, ODS_SCHEMA, glob=ODS_GLOB),
-                             common.range_index(spark, data_dir))
+    src = source if source is not None else table_stream(spark, data_dir, ODS_SCHEMA, glob=ODS_GLOB)
+    rows = enrich_client_geo(src, common.range_index(spark, data_dir))
     run_to_end(ingest.start_table_append(rows, table, ckpt))
     return read_partitioned(spark, table, DWD_SCHEMA)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str, out: str | None = None,
-                         checkpoint: str | None = None) -> DataFrame:
+                         checkpoint: str | None = None, source: DataFrame | None = None) -> DataFrame:
     """Requests per client in sliding 2-minute windows; late rows still count.
 
     Runs in update mode: each trigger logs only the windows it changed, and
     the current count of a window is the largest logged one.
     """
     log, ckpt = _dirs(spark, "window_counts", out, checkpoint)
-    counts = windows.window_counts(windows.timed_com_events(messages(spark, data_dir)))
+    src = source if source is not None else messages(spark, data_dir)
+    counts = windows.window_counts(windows.timed_com_events(src))
     run_to_end(sinks.start_foreach(counts, lambda b, i: sinks.write_batch_log(b, i, log), ckpt,
                                    output_mode="update"))
     return (sinks.read_batch_log(spark, log)
@@ -154,10 +167,16 @@ def stream_window_counts(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def window_top_clients(spark: SparkSession, data_dir: str, out: str | None = None,
-                       checkpoint: str | None = None, n: int = 10) -> DataFrame:
-    """Running top n (window, client) counts over all windows, printed per trigger."""
+                       checkpoint: str | None = None, n: int = 10,
+                       source: DataFrame | None = None) -> DataFrame:
+    """Running top n (window, client) counts over all windows, printed per trigger.
+
+    Complete mode keeps every window's count in state, so the declared
+    10-second lateness bound drops nothing here.
+    """
     log, ckpt = _dirs(spark, "window_top", out, checkpoint)
-    counts = windows.window_counts(windows.timed_com_events(messages(spark, data_dir)), lateness="10 seconds")
+    src = source if source is not None else messages(spark, data_dir)
+    counts = windows.window_counts(windows.timed_com_events(src), lateness="10 seconds")
     top = windows.top_windows(counts, n)
     run_to_end(sinks.start_foreach(top, sinks.preview_and_log(log, rows=30), ckpt, output_mode="complete"))
     logged = sinks.read_batch_log(spark, log)
