@@ -57,8 +57,24 @@ def cidr_blocks_to_ranges(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ranges, rejected
 
 
-def _maybe_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
+def _prefix_lengths(blocks: DataFrame, broadcast_rows: int, by_family: bool = False):
+    """Prefix lengths in use and whether the blocks fit a broadcast.
+
+    One small aggregate answers both: at most 33 (IPv4) plus 129 (IPv6)
+    (family, length, count) rows reach the driver, and their counts sum to
+    the number of blocks, which is compared with ``broadcast_rows``.
+    """
+    keys = ["family", "prefix"] if by_family else ["prefix"]
+    stats = blocks.groupBy(*keys).count().collect()
+    lengths: dict[int, list[int]] = {}
+    for row in stats:
+        lengths.setdefault(row["family"] if by_family else 4, []).append(row["prefix"])
+    total = sum(row["count"] for row in stats)
+    return {fam: sorted(vals) for fam, vals in lengths.items()}, total <= broadcast_rows
+
+
+def _length_array(values: list[int]):
+    return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<int>")
 
 
 def _best_block(candidates: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -75,12 +91,11 @@ def enrich_cidr_geo(clients: DataFrame, blocks: DataFrame, ip_col: str = "client
     addrs = (clients.select(F.col(ip_col).alias("client_ip")).distinct()
                     .where(A.is_dotted_quad("client_ip"))
                     .withColumn("_a", A.ipv4_to_long("client_ip")))
-    # The prefix lengths in use: at most 33 values reach the driver.
-    lengths = sorted(r["prefix"] for r in ranges.select("prefix").distinct().collect())
-    probes = (addrs.withColumn("prefix", F.explode(F.array(*[F.lit(p) for p in lengths] or [F.lit(None).cast("int")])))
+    lengths, small = _prefix_lengths(ranges, broadcast_rows)
+    probes = (addrs.withColumn("prefix", F.explode(_length_array(lengths.get(4, []))))
                    .withColumn("_net", F.col("_a").bitwiseAND(A.prefix_mask(F.col("prefix")))))
-    idx = _maybe_broadcast(ranges.select("prefix", F.col("start_num").alias("_net"), "end_num",
-                                         "block_id", "cidr", *GEO_FIELDS), broadcast_rows)
+    idx = ranges.select("prefix", F.col("start_num").alias("_net"), "end_num", "block_id", "cidr", *GEO_FIELDS)
+    idx = F.broadcast(idx) if small else idx
     hits = (probes.join(idx, ["prefix", "_net"], "inner")
                   .where((F.col("_a") > F.col("_net")) & (F.col("_a") < F.col("end_num"))))
     best = _best_block(hits, "client_ip", ["block_id", "cidr", *GEO_FIELDS])
@@ -129,14 +144,16 @@ def enrich_dual_stack_geo(clients: DataFrame, blocks: DataFrame, ip_col: str = "
     parsed = fence(with_address_parts(spellings, "_raw").select("address", "family", "_bits"))
     addrs = parsed.where(F.col("family").isNotNull()).distinct()
     valid = dual_stack_blocks(blocks)
-    prefixes = valid.select("family", "prefix").distinct()  # at most 33 + 129 rows
-    probes = (addrs.join(F.broadcast(prefixes), "family")
+    lengths, small = _prefix_lengths(valid, broadcast_rows, by_family=True)
+    in_use = F.when(F.col("family") == 4, _length_array(lengths.get(4, []))).otherwise(
+        _length_array(lengths.get(6, [])))
+    probes = (addrs.withColumn("prefix", F.explode(in_use))
                    .select("address", "family", "prefix",
                            F.expr("substring(_bits, 1, prefix)").alias("_net"),
                            F.expr("substring(_bits, prefix + 1)").alias("_host")))
     strictly_inside = (F.instr("_host", "0") > 0) & (F.instr("_host", "1") > 0)
-    hits = (probes.where(strictly_inside)
-                  .join(_maybe_broadcast(valid, broadcast_rows), ["family", "prefix", "_net"], "inner"))
+    hits = probes.where(strictly_inside).join(F.broadcast(valid) if small else valid,
+                                              ["family", "prefix", "_net"], "inner")
     best = _best_block(hits, "address", ["block_id", *GEO_FIELDS])
     return addrs.select("address", "family").join(best, "address", "left")
 
