@@ -26,16 +26,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return spread_narrow_scan(df) if spread else df
 
 
-def spread_narrow_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition when a batch scan has too few partitions."""
+# Inputs smaller than this are left alone: a shuffle costs more than it saves.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def spread_narrow_scan(df: DataFrame, min_partitions: int | None = None,
+                       min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Round-robin repartition when a batch scan has too few partitions.
+
+    Round-robin (not hashing on the rows) keeps many copies of one row from
+    landing in a single task, and filters still push through it to the scan.
+    """
     try:
         target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        if size < min_bytes:
+            return df
         splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (remote clients) keep the scan as is
+    except Exception:  # sessions without JVM access (remote clients) keep the scan as is
         return df
     return df.repartition(target) if splits < target else df
 
 
+
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType,
                      fmt: str = "parquet") -> DataFrame:
     """Read a day-partitioned table written by a dnsgrid job.
