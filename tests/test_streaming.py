@@ -146,3 +146,24 @@ def test_console_preview_runs(spark, workdir):
     src_dir = _write_batches(spark, f"{workdir}/in", [[_pipe(1, "a", "20260328100000")]])
     rows = windows.pipe_records(file_messages(spark, src_dir + "/*"))
     run_to_end(sinks.start_console(rows, f"{workdir}/ck", trigger={"availableNow": True}))
+
+
+def test_follow_table_picks_up_appends_and_restarts_cleanly(spark, sf0001, workdir):
+    from dnsgrid.schemas import ODS_COLUMNS
+    from dnsgrid.streaming.sources import table_stream
+    rows = spark.read.parquet(f"{sf0001}/dns_ods.parquet").select(*ODS_COLUMNS)
+    first, second = rows.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(f"{workdir}/table/a")
+    log, ckpt = f"{workdir}/log", f"{workdir}/ck"
+
+    def follow():
+        src = table_stream(spark, f"{workdir}/table/*")
+        run_to_end(sinks.start_foreach(src, sinks.preview_and_log(log, rows=2), ckpt))
+
+    follow()
+    second.write.parquet(f"{workdir}/table/b")
+    follow()
+    follow()  # nothing new: a restart emits no row again
+    logged = sinks.read_batch_log(spark, log)
+    assert logged.count() == rows.count()
+    assert logged.select("batch_id").distinct().count() == 2
