@@ -12,13 +12,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               columns: list[str] | None = None, spread: bool = True) -> DataFrame:
+               columns: list[str] | None = None, spread: bool = False) -> DataFrame:
     """Read a parquet table from ``data_dir``; ``columns`` prunes the scan.
 
     ``spread`` redistributes a scan that yields fewer splits than the
-    session's default parallelism (a few large unsplittable files), so the
-    per-row parsing after it uses every core.  Large inputs already have far
-    more splits than cores and are left as they are.
+    session's default parallelism (a few large unsplittable files) before
+    per-row work.  It is off by default: a round-robin shuffle of every row
+    costs more than the lean per-row work it would parallelize, unless the
+    input is both large and badly split.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if columns:
@@ -38,19 +39,17 @@ def spread_narrow_scan(df: DataFrame, min_partitions: int | None = None,
     landing in a single task, and filters still push through it to the scan.
     """
     try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-        if size < min_bytes:
-            return df
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without JVM access (remote clients) keep the scan as is
+        plan = df._jdf.queryExecution().optimizedPlan()
+    except AttributeError:  # remote sessions expose no JVM plan: keep the scan as is
         return df
+    size = int(str(plan.stats().sizeInBytes()))
+    if size < min_bytes:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
     return df.repartition(target) if splits < target else df
 
 
-
-
-
 def read_partitioned(spark: SparkSession, path: str, schema: StructType,
                      fmt: str = "parquet") -> DataFrame:
     """Read a day-partitioned table written by a dnsgrid job.

@@ -39,3 +39,11 @@ def test_day_filter_reaches_the_scan(spark, sf0001):
 def test_lookup_broadcasts_the_counted_index(spark, sf0001):
     plan = _plan(reports.country_counts(spark, sf0001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_narrow_large_scans_are_spread(spark, data_root):
+    from dnsgrid.sources.tables import read_table
+    big = read_table(spark, f"{data_root}/sf0.1", "dns_ods", spread=True)
+    assert big.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    small = read_table(spark, f"{data_root}/sf0.1", "watchlist", spread=True)
+    assert "RoundRobinPartitioning" not in _plan(small)
