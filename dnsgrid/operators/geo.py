@@ -17,6 +17,11 @@ Strategy, decided per call from a counted (not estimated) index size:
 
 The index must hold disjoint intervals (see ``dnsgrid.sources.ranges``), so a
 row matches at most one interval and the left join never duplicates rows.
+
+Block width trades index size against probe length: a wide interval is
+listed once per block it touches (at most 65,536 times at /16), and a block
+crowded with small intervals makes each probe test all of them.  Fewer
+``bucket_bits`` give finer blocks: shorter probes, more index rows.
 """
 
 from __future__ import annotations
