@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dnsgrid.functions.records import hour_of_day, strip_whitespace
+from dnsgrid.functions.records import event_time, hour_of_day, strip_whitespace
 from dnsgrid.operators.records import filter_day, filter_unresolved
 from dnsgrid.schemas import GEO_FIELDS, ODS_COLUMNS
 
@@ -237,3 +237,25 @@ def country_error_counts(dwd: DataFrame) -> DataFrame:
     return dwd.groupBy("country").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.count(F.when(F.col("rcode") != "0", F.lit(1))).alias("errors"))
+
+
+# Delay classes for the broker-receive lag of a record, in microseconds:
+# (label, lower bound inclusive).  Below the first bound a record is "early".
+LAG_CLASSES = [("early", None), ("on_time", 0), ("delayed", 2_000_000), ("late", 30_000_000),
+               ("very_late", 7_200_000_000)]
+
+
+def message_lag_profile(records: DataFrame) -> DataFrame:
+    """Records per topic and delay class of receive time minus event time.
+
+    ``records`` carries ``topic``, ``kafka_ts`` and the record's ``time``
+    text; a time that is not a valid 14-digit UTC timestamp falls in class
+    "invalid".  The profile shows how late data arrives, the basis for a
+    stream's lateness bound.
+    """
+    event = event_time("time")
+    lag = F.unix_micros("kafka_ts") - F.unix_micros(event)
+    label = F.when(event.isNull(), F.lit("invalid"))
+    for name, lower in reversed(LAG_CLASSES):
+        label = label.when(F.lit(True) if lower is None else lag >= lower, F.lit(name))
+    return count_by(records.select("topic", label.alias("lag_class")), ["topic", "lag_class"])

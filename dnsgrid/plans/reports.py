@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from dnsgrid.operators import reports as rep
 from dnsgrid.operators import skew
 from dnsgrid.operators.geo import enrich_client_geo, lookup_address
-from dnsgrid.operators.records import filter_resolved
+from dnsgrid.operators.records import filter_resolved, parse_delimited_log, parse_json_log
 from dnsgrid.plans import common
+from dnsgrid.schemas import JSON_TOPIC, PIPE_TOPIC
 from dnsgrid.sinks.batch import write_csv, write_text_lines
 from dnsgrid.sources.tables import read_table
 
@@ -186,3 +187,13 @@ def country_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = common.ods(spark, data_dir, ["client_ip", "rcode"])
     located = lookup_address(rows, "client_ip", common.range_index(spark, data_dir), ["country"])
     return rep.country_error_counts(located)
+
+
+def message_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay classes of broker receive time against event time, per topic."""
+    messages = read_table(spark, data_dir, "dns_messages", ["topic", "kafka_ts", "value"])
+    keep = ["topic", "kafka_ts"]
+    json_rows = parse_json_log(messages.where(F.col("topic") == JSON_TOPIC), keep=keep)
+    pipe_rows = parse_delimited_log(messages.where(F.col("topic") == PIPE_TOPIC), "|", keep=keep)
+    both = json_rows.select(*keep, "time").unionByName(pipe_rows.select(*keep, "time"))
+    return rep.message_lag_profile(both)

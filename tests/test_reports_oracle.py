@@ -33,6 +33,7 @@ JOBS = [
     (reports.multilevel_salted_client_histogram, False),
     (reports.resolver_site_load, False),
     (reports.country_error_counts, False),
+    (reports.message_lag_profile, False),
     (warehouse.load_ip_ranges, False),
     (warehouse.batch_ods_to_dwd, False),
     (warehouse.trial_enrich_day, False),

@@ -88,3 +88,19 @@ def test_sampled_frequency_within_binomial_bounds(spark, sf001):
         assert abs(sum(counts) - 0.01 * total) <= 4 * math.sqrt(0.01 * total) + 1
         misses = [t for t, m in full.items() if m >= 3000 and t not in {r.target_ip for r in sample}]
         assert not misses
+
+
+def test_lag_classes_at_their_bounds(spark):
+    import datetime
+
+    rows = [("t", datetime.datetime(2026, 3, 28, 9, 0, 0), "20260328090001"),   # 1 s early
+            ("t", datetime.datetime(2026, 3, 28, 9, 0, 0), "20260328090000"),   # 0 s: on time
+            ("t", datetime.datetime(2026, 3, 28, 9, 0, 2), "20260328090000"),   # 2 s: delayed
+            ("t", datetime.datetime(2026, 3, 28, 9, 0, 30), "20260328090000"),  # 30 s: late
+            ("t", datetime.datetime(2026, 3, 28, 11, 0, 0), "20260328090000"),  # 2 h: very late
+            ("t", datetime.datetime(2026, 3, 28, 9, 0, 0), "20260328"),         # no valid time
+            ("u", datetime.datetime(2026, 3, 28, 9, 0, 1), "20260328090000")]
+    df = spark.createDataFrame(rows, "topic string, kafka_ts timestamp, time string")
+    got = {(r.topic, r.lag_class): r.cnt for r in rep.message_lag_profile(df).collect()}
+    assert got == {("t", "early"): 1, ("t", "on_time"): 1, ("t", "delayed"): 1, ("t", "late"): 1,
+                   ("t", "very_late"): 1, ("t", "invalid"): 1, ("u", "on_time"): 1}
