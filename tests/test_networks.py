@@ -92,3 +92,56 @@ def test_blocks_trim_all_surrounding_white_space(spark):
     ranges, rejected = N.cidr_blocks_to_ranges(blocks)
     assert [r.block_id for r in ranges.collect()] == [1]
     assert [r.block_id for r in rejected.collect()] == [2]
+
+
+def _strict_address(text):
+    """(family, int value) by the strict spelling rules, or None."""
+    import re
+    if text is None:
+        return None
+    if re.fullmatch(r"[0-9]{1,3}(\.[0-9]{1,3}){3}", text):
+        parts = [int(p) for p in text.split(".")]
+        if all(p <= 255 for p in parts):
+            return 4, (parts[0] << 24) | (parts[1] << 16) | (parts[2] << 8) | parts[3]
+        return None
+    if "." in text or "%" in text or not re.fullmatch(r"[0-9A-Fa-f:]+", text):
+        return None
+    try:
+        return 6, int(ipaddress.IPv6Address(text))
+    except ValueError:
+        return None
+
+
+def _canonical(family, value):
+    return str(ipaddress.IPv4Address(value)) if family == 4 else ipaddress.IPv6Address(value).compressed
+
+
+def test_dual_stack_matches_brute_force(spark, data_root):
+    import re
+    for name in ("sf0.01", "odd"):
+        d = f"{data_root}/{name}"
+        blocks = []
+        for r in spark.read.parquet(f"{d}/cidr_blocks.parquet").collect():
+            m = re.fullmatch(r"\s*(.*)/([0-9]+)\s*", r.cidr or "")
+            parsed = _strict_address(m.group(1)) if m else None
+            if not parsed:
+                continue
+            family, value = parsed
+            prefix, width = int(m.group(2)), (32 if family == 4 else 128)
+            if prefix > width:
+                continue
+            host = width - prefix
+            net = (value >> host) << host
+            blocks.append((family, prefix, net, net + (1 << host) - 1, r.block_id, r.country))
+        expected = {}
+        for r in spark.read.parquet(f"{d}/dns_ods.parquet").select("client_ip").distinct().collect():
+            parsed = _strict_address(r.client_ip)
+            if not parsed:
+                continue
+            family, value = parsed
+            hits = [b for b in blocks if b[0] == family and b[2] < value < b[3]]
+            best = min(hits, key=lambda b: (-b[1], b[4])) if hits else None
+            expected[_canonical(family, value)] = (family, best[4] if best else None, best[5] if best else None)
+        from dnsgrid.plans.warehouse import enrich_dual_stack_geo
+        got = {r.address: (r.family, r.block_id, r.country) for r in enrich_dual_stack_geo(spark, d).collect()}
+        assert got == expected
