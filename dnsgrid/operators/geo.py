@@ -40,6 +40,32 @@ from dnsgrid.schemas import DWD_COLUMNS, DWD_FULL_COLUMNS, GEO_FIELDS, TARGET_GE
 # 100 bytes a row this keeps the broadcast relation near 200 MB.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BUCKET_BITS = 16
+# Block widths tried by ``choose_bucket_bits``, coarsest first.
+CANDIDATE_BUCKET_BITS = (16, 14, 12, 10, 8)
+# The chosen width may list intervals at most this many times on average.
+MAX_EXPANSION = 4
+
+
+def choose_bucket_bits(ranges: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> int:
+    """The finest block width whose index stays small.
+
+    One aggregate sizes the index at every candidate width; the finest width
+    listing intervals at most ``MAX_EXPANSION`` times on average (and within
+    ``broadcast_rows`` when the coarsest width is) wins.  Finer blocks hold
+    fewer intervals, so each probe tests fewer candidates.
+    """
+    sizes = ranges.agg(F.count(F.lit(1)).alias("n"), *[
+        F.sum(F.shiftright("end_num", b) - F.shiftright("start_num", b) + 1).alias(f"b{b}")
+        for b in CANDIDATE_BUCKET_BITS]).first()
+    if not sizes or not sizes["n"]:
+        return DEFAULT_BUCKET_BITS
+    coarse = sizes[f"b{CANDIDATE_BUCKET_BITS[0]}"]
+    chosen = CANDIDATE_BUCKET_BITS[0]
+    for b in CANDIDATE_BUCKET_BITS[1:]:
+        rows = sizes[f"b{b}"]
+        if rows <= MAX_EXPANSION * sizes["n"] and (rows <= broadcast_rows or coarse > broadcast_rows):
+            chosen = b
+    return chosen
 
 
 @dataclass
@@ -58,17 +84,22 @@ class RangeIndex:
 
 
 def build_range_index(ranges: DataFrame, attributes: list[str] | None = None,
-                      bucket_bits: int = DEFAULT_BUCKET_BITS,
+                      bucket_bits: int | None = None,
                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                       materialize: bool = True) -> RangeIndex:
     """List each interval under every address block it overlaps.
 
-    ``materialize`` writes the index as a parquet table under the session's
+    ``bucket_bits`` defaults to ``choose_bucket_bits``.  ``materialize``
+    writes the index as a parquet table under the session's
     checkpoint directory and reads it back, so counting it and joining it
     (often twice, for client and target) do not recompute the range-file
     parsing, and the lineage is cut.
     """
     attributes = attributes or list(GEO_FIELDS)
+    if materialize:
+        ranges = write_and_read(ranges.select("start_num", "end_num", *attributes), "ranges")
+    if bucket_bits is None:
+        bucket_bits = choose_bucket_bits(ranges, broadcast_rows)
     rows = ranges.select(
         F.explode(F.sequence(F.shiftright("start_num", bucket_bits),
                              F.shiftright("end_num", bucket_bits))).alias("_rb"),
