@@ -12,8 +12,10 @@ Strategy, decided per call from a counted (not estimated) index size:
   through a broadcast hash join, no shuffle of the log at all;
 * larger: resolve the distinct addresses first (partial aggregation shrinks
   the log to one row per address), join those to the index with a shuffle,
-  and join the result back on the address.  Adaptive skew-join splitting
-  covers a hot client on that last join.
+  and store the result.  When the resolved addresses fit the broadcast limit
+  (counted), they are broadcast back onto the log, which is then scanned
+  twice but never shuffled; otherwise the log is joined on the address with
+  a shuffle, and adaptive skew-join splitting covers a hot client.
 
 The index must hold disjoint intervals (see ``dnsgrid.sources.ranges``), so a
 row matches at most one interval and the left join never duplicates rows.
@@ -142,7 +144,10 @@ def lookup_address(df: DataFrame, ip_col: str, index: RangeIndex,
         addresses = keyed.select(ip_name, bucket_name).where(F.col(ip_name) >= 0).distinct()
         cond = ((addresses[bucket_name] == idx["_rb"]) & (idx["_rs"] <= addresses[ip_name])
                 & (addresses[ip_name] <= idx["_re"]))
-        located = addresses.join(idx, cond, "inner").select(ip_name, *names)
+        located = write_and_read(addresses.join(idx, cond, "inner").select(ip_name, *names),
+                                 "located_addresses")
+        if located.count() <= index.broadcast_rows:
+            located = F.broadcast(located)
         joined = keyed.join(located, ip_name, "left")
     return joined.select(*df.columns, *names)
 

@@ -53,9 +53,14 @@ def test_shuffle_path_matches_broadcast_path(spark, sf0001):
     rows = ods(spark, sf0001)
     small = build_range_index(ranges(spark, sf0001))
     large = build_range_index(ranges(spark, sf0001), broadcast_rows=0)
+    middle = build_range_index(ranges(spark, sf0001), broadcast_rows=100)
+    assert small.broadcastable and not large.broadcastable and not middle.broadcastable
     a = sorted(map(tuple, enrich_client_geo(rows, small).collect()), key=str)
     b = sorted(map(tuple, enrich_client_geo(rows, large).collect()), key=str)
-    assert a == b and len(a) == rows.count()
+    c = sorted(map(tuple, enrich_client_geo(rows, middle).collect()), key=str)
+    assert a == b == c and len(a) == rows.count()
+    plan = enrich_client_geo(rows, middle)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
 
 
 def test_lookup_plans_as_hash_join(spark, sf0001):
