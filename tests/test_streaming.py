@@ -167,3 +167,17 @@ def test_follow_table_picks_up_appends_and_restarts_cleanly(spark, sf0001, workd
     logged = sinks.read_batch_log(spark, log)
     assert logged.count() == rows.count()
     assert logged.select("batch_id").distinct().count() == 2
+
+
+def test_pipe_inserts_match_reference_sql(spark, sf001, workdir):
+    # Each micro-batch goes where the JDBC insert would, here a parquet folder.
+    from tests.oracle import assert_same
+    from dnsgrid.plans.streams import messages
+    out = f"{workdir}/inserted"
+
+    def insert(batch, batch_id):
+        batch.write.mode("append").parquet(out)
+
+    rows = windows.pipe_records(messages(spark, sf001))
+    run_to_end(sinks.start_foreach(rows, insert, f"{workdir}/ck"))
+    assert_same(spark.read.parquet(out), sf001, "stream_pipe_to_jdbc")
