@@ -84,9 +84,10 @@ def _best_block(candidates: DataFrame, key: str, columns: list[str]) -> DataFram
 
 
 def enrich_cidr_geo(clients: DataFrame, blocks: DataFrame, ip_col: str = "client_ip",
-                    broadcast_rows: int = BLOCK_BROADCAST_ROWS) -> DataFrame:
+                    broadcast_rows: int = BLOCK_BROADCAST_ROWS, hosts_only: bool = True) -> DataFrame:
     """Label each distinct dotted-quad address with the most specific block
-    holding it strictly inside (neither the block's first nor last address)."""
+    holding it strictly inside (neither the block's first nor last address);
+    ``hosts_only=False`` counts a block's first and last addresses too."""
     ranges = _ipv4_blocks(blocks).where("_valid").withColumnRenamed("_prefix", "prefix")
     addrs = (clients.select(F.col(ip_col).alias("client_ip")).distinct()
                     .where(A.is_dotted_quad("client_ip"))
@@ -97,7 +98,8 @@ def enrich_cidr_geo(clients: DataFrame, blocks: DataFrame, ip_col: str = "client
     idx = ranges.select("prefix", F.col("start_num").alias("_net"), "end_num", "block_id", "cidr", *GEO_FIELDS)
     idx = F.broadcast(idx) if small else idx
     hits = (probes.join(idx, ["prefix", "_net"], "inner")
-                  .where((F.col("_a") > F.col("_net")) & (F.col("_a") < F.col("end_num"))))
+                  .where(((F.col("_a") > F.col("_net")) & (F.col("_a") < F.col("end_num")))
+                         | F.lit(not hosts_only)))
     best = _best_block(hits, "client_ip", ["block_id", "cidr", *GEO_FIELDS])
     return addrs.select("client_ip").join(best, "client_ip", "left")
 
@@ -135,8 +137,9 @@ def dual_stack_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def enrich_dual_stack_geo(clients: DataFrame, blocks: DataFrame, ip_col: str = "client_ip",
-                          broadcast_rows: int = BLOCK_BROADCAST_ROWS) -> DataFrame:
-    """Canonical address, family and most specific block holding it strictly inside."""
+                          broadcast_rows: int = BLOCK_BROADCAST_ROWS, hosts_only: bool = True) -> DataFrame:
+    """Canonical address, family and most specific block holding it strictly
+    inside; ``hosts_only=False`` counts a block's first and last addresses too."""
     # Parse each distinct spelling once, then merge spellings of one address.
     # The fence keeps the optimizer from folding the first distinct into the
     # second (parsing every log row) and from inlining the parse into filters.
@@ -152,7 +155,7 @@ def enrich_dual_stack_geo(clients: DataFrame, blocks: DataFrame, ip_col: str = "
                            F.expr("substring(_bits, 1, prefix)").alias("_net"),
                            F.expr("substring(_bits, prefix + 1)").alias("_host")))
     strictly_inside = (F.instr("_host", "0") > 0) & (F.instr("_host", "1") > 0)
-    hits = probes.where(strictly_inside).join(F.broadcast(valid) if small else valid,
+    hits = probes.where(strictly_inside | F.lit(not hosts_only)).join(F.broadcast(valid) if small else valid,
                                               ["family", "prefix", "_net"], "inner")
     best = _best_block(hits, "address", ["block_id", *GEO_FIELDS])
     return addrs.select("address", "family").join(best, "address", "left")

@@ -145,3 +145,12 @@ def test_dual_stack_matches_brute_force(spark, data_root):
         from dnsgrid.plans.warehouse import enrich_dual_stack_geo
         got = {r.address: (r.family, r.block_id, r.country) for r in enrich_dual_stack_geo(spark, d).collect()}
         assert got == expected
+
+
+def test_block_ends_count_when_not_hosts_only(spark):
+    blocks = _blocks(spark, ["10.0.0.0/8", "10.1.2.3/32", "2001:db8::/32"])
+    clients = spark.createDataFrame([(ip,) for ip in ["10.1.2.3", "10.0.0.0", "2001:db8::"]], "client_ip string")
+    v4 = {r.client_ip: r.block_id for r in N.enrich_cidr_geo(clients, blocks, hosts_only=False).collect()}
+    assert v4 == {"10.1.2.3": 2, "10.0.0.0": 1}
+    both = {r.address: r.block_id for r in N.enrich_dual_stack_geo(clients, blocks, hosts_only=False).collect()}
+    assert both == {"10.1.2.3": 2, "10.0.0.0": 1, "2001:db8::": 3}
