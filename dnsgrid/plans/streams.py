@@ -111,7 +111,8 @@ def stream_pipe_to_csv(spark: SparkSession, data_dir: str, out: str | None = Non
     stop_after_batches(query, batches=1)
     if query.exception() is not None:
         raise query.exception()
-    return (spark.read.schema(BASE_SCHEMA).options(header="true", quote='"', escape='"').csv(path)
+    return (spark.read.schema(BASE_SCHEMA)
+                 .options(header="true", quote='"', escape='"', multiLine="true", lineSep="\n").csv(path)
                  .select(*BASE_FIELDS))
 
 

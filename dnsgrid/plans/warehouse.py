@@ -14,6 +14,7 @@ from dnsgrid.plans import common
 from dnsgrid.plans.reports import DEFAULT_DAY, DEFAULT_MONTH, DEFAULT_YEAR
 from dnsgrid.schemas import DWD_FULL_SCHEMA, DWD_SCHEMA, JSON_TOPIC, ODS_SCHEMA
 from dnsgrid.sinks.batch import write_csv, write_partitioned
+from dnsgrid.sources.exports import read_written_csv
 from dnsgrid.sources.tables import read_partitioned, read_table
 
 
@@ -67,8 +68,7 @@ def export_ods_csv(spark: SparkSession, data_dir: str, out: str | None = None) -
     """Export the raw table as headerless CSV into a new folder; read it back."""
     path = common.output_dir(spark, out, "ods_csv")
     write_csv(common.ods(spark, data_dir), path)
-    return (spark.read.schema(ODS_SCHEMA).options(header="false", multiLine="true", quote='"', escape='"')
-                 .csv(path))
+    return read_written_csv(spark, path, ODS_SCHEMA)
 
 
 def cidr_blocks_to_ranges(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str] | Non
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
     """Headerless (by default) CSV files; fails if ``path`` exists."""
-    df.write.mode(mode).options(header=str(header).lower(), **CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(header=str(header).lower(), lineSep="\n", **CSV_OPTIONS).csv(path)
 
 
 def text_line(df: DataFrame, sep: str = "\t") -> Column:

@@ -26,6 +26,17 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
                  .csv(path))
 
 
+def read_written_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back headerless CSV written by ``dnsgrid.sinks.batch.write_csv``.
+
+    Quoted values may span lines and hold '\r\n', so records are read in
+    multi-line mode with a fixed '\n' record separator.
+    """
+    return (spark.read.schema(schema)
+                 .options(header="false", multiLine="true", lineSep="\n", **CSV_OPTIONS)
+                 .csv(path))
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines (column ``value``) of every text file under ``path``."""
     return spark.read.text(path)

@@ -62,6 +62,7 @@ def start_csv(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None
     """Append CSV files with a header line; exactly-once through the sink log."""
     return (rows.writeStream.format("csv").outputMode("append")
                 .option("header", str(header).lower()).option("quote", '"').option("escape", '"')
+                .option("lineSep", "\n")
                 .option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "60 seconds"})).start(path))
 

@@ -79,3 +79,17 @@ def test_large_day_slice_is_a_sub_multiset(spark, sf001):
     assert again == got
     everything = day_slice(rows, "2026", "03", "04", n=10 ** 6, exact_rows=10)
     assert everything.count() == sum(day.values())
+
+
+def test_csv_export_round_trips_awkward_values(spark, workdir):
+    from dnsgrid.schemas import ODS_COLUMNS, ODS_SCHEMA
+    from dnsgrid.sinks.batch import write_csv
+    from dnsgrid.sources.exports import read_written_csv
+    # Made-up free-text payloads with separators, quotes and line breaks.
+    values = ['a,b', 'say "hi"', "line1\nline2", "crlf\r\nend", "back\\slash", "", None]
+    rows = [tuple([v] + ["x"] * (len(ODS_COLUMNS) - 1)) for v in values]
+    df = spark.createDataFrame(rows, ODS_SCHEMA)
+    write_csv(df, f"{workdir}/out")
+    back = read_written_csv(spark, f"{workdir}/out", ODS_SCHEMA)
+    got = sorted((r.client_ip or "") for r in back.collect())
+    assert got == sorted((v or "") for v in values)
