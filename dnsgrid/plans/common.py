@@ -27,7 +27,7 @@ _INDEXES: dict[tuple[str, str], RangeIndex] = {}
 
 
 def range_index(spark: SparkSession, data_dir: str) -> RangeIndex:
-    """The range dimension listed per /16 block, materialized and counted.
+    """The range dimension listed per address block, materialized and counted.
 
     The range file is fixed for a data set, so the index is built once per
     session and data folder and shared by every job that looks addresses up.
