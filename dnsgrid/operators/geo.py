@@ -1,7 +1,7 @@
 """Address-to-location lookup as a distributed interval join.
 
 Spark plans a bare ``start <= ip AND ip <= end`` condition as a nested-loop
-join.  Here every interval is listed under each /16 block (``bucket_bits``) it
+join.  Here every interval is listed under each address block (``bucket_bits``) it
 touches, so the join gets an equality key on the block and the interval test
 becomes a residual filter: a hash join whose probe checks only the intervals
 of one block.
