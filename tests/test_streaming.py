@@ -181,3 +181,17 @@ def test_pipe_inserts_match_reference_sql(spark, sf001, workdir):
     rows = windows.pipe_records(messages(spark, sf001))
     run_to_end(sinks.start_foreach(rows, insert, f"{workdir}/ck"))
     assert_same(spark.read.parquet(out), sf001, "stream_pipe_to_jdbc")
+
+
+def test_one_file_per_day_per_batch(spark, workdir):
+    batches = [[_json(10 * b + i, _record(f"11.0.{b}.{i}", "a.com", f"2026032{7 + i % 2}090000"))
+                for i in range(6)] for b in range(3)]
+    src_dir = _write_batches(spark, f"{workdir}/in", batches)
+    table = f"{workdir}/ods"
+    src = file_messages(spark, src_dir + "/*", max_files_per_trigger=1)
+    rows = streams.ingest_ods_large_files(spark, workdir, out=table, checkpoint=f"{workdir}/ck", source=src)
+    assert rows.count() == 18
+    for day in ("27", "28"):
+        folder = f"{table}/year=2026/month=03/day={day}"
+        files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        assert len(files) == 3
