@@ -93,3 +93,10 @@ def test_csv_export_round_trips_awkward_values(spark, workdir):
     back = read_written_csv(spark, f"{workdir}/out", ODS_SCHEMA)
     got = sorted((r.client_ip or "") for r in back.collect())
     assert got == sorted((v or "") for v in values)
+
+
+def test_command_line_runs_a_job(spark, sf0001, workdir):
+    from dnsgrid.__main__ import jobs, main
+    assert {"top_clients", "batch_ods_to_dwd", "ingest_ods"} <= set(jobs())
+    assert main(["top_clients", sf0001, "n=3", "--show", "3", "--save", f"{workdir}/top"]) == 0
+    assert spark.read.parquet(f"{workdir}/top").count() == 3
