@@ -73,7 +73,9 @@ def salted_target_client_histogram(df: DataFrame, watchlist: DataFrame, hot: str
                                    levels: tuple[int, ...] = (100,)) -> DataFrame:
     """The per-target client histogram, the hot target spread over salted groups.
 
-    ``hot`` defaults to the listed target with the most rows.
+    ``hot`` defaults to the listed target with the most rows, found by a
+    first pass that reads only the target column (map-side partial counts,
+    one value to the driver) before the salted pass.
     """
     rows = listed_target_rows(df, watchlist, df.columns)
     if hot is None:
