@@ -69,9 +69,9 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def connected_groups(links: DataFrame) -> DataFrame:
     """Connected groups of an undirected link table (a, b), as rows (node, root).
 
-    Every round moves each node to the neighbour (or itself) that comes first in a fresh random order and keeps the
-    links that still join two nodes, so a group shrinks by a constant share per round however long its chains are.
-    ``root`` is the smallest node of the group; nodes without links have no row.
+    Every round points each node at the neighbour (or itself) that comes first in a fresh random order, follows the
+    pointers four steps and keeps the links that still join two nodes, so a group shrinks by a constant share per round
+    however long its chains are. ``root`` is the smallest node of the group; nodes without links have no row.
     """
     edges = write_and_read(links.where("a != b").select("a", "b").distinct(), "links")
     steps: list[DataFrame] = []
@@ -80,9 +80,9 @@ def connected_groups(links: DataFrame) -> DataFrame:
             break
         ranked = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(salt)).alias("order"), F.col(c).alias("node"))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        first = both.groupBy("a").agg(F.min(ranked("b")).alias("other"))
-        step = write_and_read(first.select(F.col("a").alias("node"),
-                                           F.least(F.col("other"), ranked("a"))["node"].alias("next")), "group_step")
+        first = both.groupBy("a").agg(F.min(ranked("b")).alias("other")).select(
+            F.col("a").alias("node"), F.least(F.col("other"), ranked("a"))["node"].alias("next"))
+        step = write_and_read(_jumped(_jumped(first)), "group_step")
         steps.append(step)
         at = lambda c: step.select(F.col("node").alias(c), F.col("next").alias(f"{c}_next"))
         edges = write_and_read(edges.join(at("a"), "a").join(at("b"), "b").where("a_next != b_next")
@@ -94,39 +94,45 @@ def connected_groups(links: DataFrame) -> DataFrame:
     for step in steps[1:]:
         groups = groups.join(step.select(F.col("node").alias("root"), "next"), "root", "left").select(
             "node", F.coalesce("next", "root").alias("root"))
-    groups = write_and_read(groups, "groups")
     smallest = groups.groupBy("root").agg(F.min("node").alias("least"))
     return write_and_read(groups.join(smallest, "root").select("node", F.col("least").alias("root")), "groups")
 
 
-def linked_in_buckets(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _jumped(pointers: DataFrame) -> DataFrame:
+    """Pointers (node, next) that go two steps at once."""
+    return pointers.join(pointers.select(F.col("node").alias("next"), F.col("next").alias("after")), "next").select(
+        "node", F.col("after").alias("next"))
+
+
+def linked_in_buckets(buckets: DataFrame, near: Callable[[Column, Column], Column],
+                      confirm: Callable[[DataFrame], DataFrame], first_leaders: int = 8) -> DataFrame:
     """Connected groups among nodes that share buckets, without forming all pairs of a bucket.
 
-    ``buckets`` has rows (key, node). Each round picks one random leader per bucket and pairs it with the members
-    that are not yet in its group; ``confirm`` gets the pairs (a, b), a < b, and returns those that are true links.
-    Buckets whose members have all met in one group are finished. Rounds go on, each with new leaders, until two in a
-    row find no further link.
+    ``buckets`` has rows (key, node, mark). A round picks up to ``first_leaders`` random leaders in each bucket and pairs them with the members
+    that are not yet in their group and whose mark is ``near`` the leader's; ``confirm`` gets the new pairs (a, b),
+    a < b, and returns those that are true links. A bucket whose members have all met in one group is finished. Every
+    round has four times as many leaders per bucket as the one before, until one finds no new link.
     """
-    groups, links, idle = None, None, 0
+    links, groups, tested = None, None, None
     for salt in count():
         rows = buckets.withColumn("grp", F.col("node"))
         if groups is not None:
-            rows = buckets.join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("grp"))
-        leader = F.min(F.struct(F.xxhash64("node", F.lit(salt)).alias("order"), F.col("node"), F.col("grp")))
-        open_buckets = rows.groupBy("key").agg(leader.alias("lead"), F.min("grp").alias("low"), F.max("grp").alias("high")
-                                               ).where("low != high").select("key", "lead")
-        pairs = rows.join(open_buckets, "key").where("grp != lead.grp").select(
-            F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
+            rows = buckets.join(groups, "node", "left").select("key", "node", "mark", F.coalesce("root", "node").alias("grp"))
+        open_keys = write_and_read(rows.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where(
+            "low != high").select("key"), "open_keys")
+        rows = write_and_read(rows.join(open_keys, "key"), "open_buckets")
+        order = F.xxhash64("node", F.lit(salt))
+        leaders = rows.groupBy("key", F.pmod(order, F.lit(first_leaders * 4 ** salt)).alias("slot")).agg(
+            F.min(F.struct(order.alias("order"), F.col("node"), F.col("grp"), F.col("mark"))).alias("lead")).select("key", "lead")
+        pairs = rows.join(leaders, "key").where((F.col("grp") != F.col("lead.grp")) & near(F.col("mark"), F.col("lead.mark"))
+                                                ).select(F.least("node", "lead.node").alias("a"),
+                                                         F.greatest("node", "lead.node").alias("b")).distinct()
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = write_and_read(pairs, "pairs")
+        tested = pairs if tested is None else tested.unionByName(pairs)
         found = write_and_read(confirm(pairs), "confirmed")
-        idle = idle + 1 if found.isEmpty() else 0
-        if idle and (idle == 2 or links is None):
-            break
-        if not idle:
-            links = found if links is None else links.unionByName(found)
-            groups = connected_groups(links)
-    return groups if groups is not None else connected_groups(found)
-
-
-def word_count(text: Column) -> Column:
-    """Number of blank-separated words; 0 for null."""
-    return F.coalesce(F.size(F.filter(F.split(text, r"\s+"), lambda w: w != "")), F.lit(0))
+        if found.isEmpty():
+            return groups if groups is not None else connected_groups(found)
+        links = found if links is None else links.unionByName(found)
+        groups, buckets = connected_groups(links), rows.select("key", "node", "mark")
