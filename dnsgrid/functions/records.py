@@ -53,14 +53,17 @@ def name_fields(fields) -> list[Column]:
 def json_string_member(col, member: str) -> Column:
     """The member's text when ``col`` is a JSON object whose member is a string.
 
-    Malformed JSON, a missing or null member, and non-string members all give
-    null, so bad envelopes are dropped instead of stopping the job.
+    Malformed JSON, text after the object, a missing or null member, and
+    non-string members all give null, so bad envelopes are dropped instead of
+    stopping the job.  The parser ignores what follows a value, so the text is
+    parsed inside an object of our own that goes on after it.
     """
-    parsed = F.try_parse_json(_c(col))
-    member_value = F.variant_get(parsed, f"$.{member}", "variant")
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
+    parsed = F.try_parse_json(F.concat(F.lit('{"text":'), _c(col), F.lit(',"text ends":1}')))
+    member_value = F.variant_get(parsed, f"$.text.{member}", "variant")
+    is_whole = F.variant_get(parsed, "$['text ends']", "int") == 1
+    is_object = F.schema_of_variant(F.variant_get(parsed, "$.text", "variant")).startswith("OBJECT")
     is_string = F.schema_of_variant(member_value) == "STRING"
-    return F.when(is_object & is_string, F.variant_get(parsed, f"$.{member}", "string"))
+    return F.when(is_whole & is_object & is_string, F.variant_get(parsed, f"$.text.{member}", "string"))
 
 
 def date_part_columns(time_col="time") -> list[Column]:
@@ -97,5 +100,5 @@ def event_time(col="time") -> Column:
     fields = [F.substring(t, start, length).try_cast("int")
               for start, length in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2))]
     seconds = F.substring(t, 13, 2).try_cast("decimal(16,6)")
-    return F.when(t.rlike(FOURTEEN_DIGITS),
+    return F.when(t.rlike(FOURTEEN_DIGITS) & (seconds < 60),  # second 60 would become the next minute
                   F.try_make_timestamp(*fields, seconds, F.lit("UTC")))

@@ -136,10 +136,10 @@ def lookup_address(df: DataFrame, ip_col: str, index: RangeIndex,
         bucket_name, F.shiftright(F.col(ip_name), index.bucket_bits))
     idx = index.rows.select("_rb", "_rs", "_re", *renamed)
 
-    if index.broadcastable:
+    if index.broadcastable or df.isStreaming:  # a stream cannot be scanned twice, so it joins the index itself
         cond = ((keyed[bucket_name] == idx["_rb"]) & (idx["_rs"] <= keyed[ip_name])
                 & (keyed[ip_name] <= idx["_re"]))
-        joined = keyed.join(F.broadcast(idx), cond, "left")
+        joined = keyed.join(F.broadcast(idx) if index.broadcastable else idx, cond, "left")
     else:
         addresses = keyed.select(ip_name, bucket_name).where(F.col(ip_name) >= 0).distinct()
         cond = ((addresses[bucket_name] == idx["_rb"]) & (idx["_rs"] <= addresses[ip_name])

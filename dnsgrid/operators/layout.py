@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dnsgrid.operators.records import filter_day
+from dnsgrid.schemas import DATE_PARTS
 from dnsgrid.sinks.batch import replace_partitions
 
 
@@ -15,8 +16,13 @@ def compact_day(source: DataFrame, target_path: str, year: str, month: str, day:
     The day's partition in the target is replaced, not appended, so a rerun
     leaves the same rows; other days of the target are untouched.  The day
     filter is on the partition columns, so a partitioned source is pruned to
-    that day's files.  Returns the selected day's rows.
+    that day's files.  A day without rows is emptied in the target too.
+    Returns the selected day's rows.
     """
     rows = filter_day(source, year, month, day)
-    replace_partitions(rows.repartition(files), target_path, fmt=fmt)
+    if rows.isEmpty():  # without rows, replacing partitions would find none to replace
+        rows.drop(*DATE_PARTS).coalesce(1).write.format(fmt).mode("overwrite").save(
+            f"{target_path}/year={year}/month={month}/day={day}")
+    else:
+        replace_partitions(rows.repartition(files), target_path, fmt=fmt)
     return rows

@@ -180,39 +180,9 @@ def day_edge_records(ods: DataFrame, year: str, month: str, day: str, n: int = 2
     return filter_day(ods, year, month, day).orderBy(first, *others).limit(n)
 
 
-# Up to this many rows a day slice is the exact first n by all columns;
-# beyond it, rows are picked by a stable hash (see ``day_slice``).
-EXACT_SLICE_ROWS = 10_000
-
-
-def day_slice(ods: DataFrame, year: str, month: str, day: str, n: int = 100,
-              exact_rows: int = EXACT_SLICE_ROWS) -> DataFrame:
-    """n rows of one day (all of them when the day has fewer), repeatably.
-
-    Small n: the first n rows by all columns, a per-partition top-k whose
-    final merge sees at most n rows per input partition.  Large n would make
-    that merge n times the partition count, so rows are instead ranked by a
-    hash of their content and only candidates under a cutoff, sized from the
-    day's row count to hold about 1.25 n rows, enter the top-k.  A repeated
-    row hashes equally, so it appears at most as often as it occurs.
-    """
-    rows = filter_day(ods, year, month, day)
-    if n <= exact_rows:
-        return rows.orderBy(*_asc(ODS_COLUMNS)).limit(n)
-    total = rows.count()
-    if total <= n:
-        return rows
-    hashed = rows.withColumn("_h", F.xxhash64(*[F.col(c) for c in ODS_COLUMNS]))
-    fraction = 1.25 * n / total
-    while True:
-        # Widen the cutoff until it admits n rows (heavily repeated rows
-        # share a hash, so one draw can fall short).
-        cutoff = F.lit(int(-(2 ** 63) + min(1.0, fraction) * (2 ** 64 - 1)))
-        candidates = hashed.where(F.col("_h") <= cutoff)
-        if fraction >= 1.0 or candidates.count() >= n:
-            break
-        fraction *= 2
-    return candidates.orderBy("_h", *_asc(ODS_COLUMNS)).limit(n).drop("_h")
+def day_slice(ods: DataFrame, year: str, month: str, day: str, n: int = 100) -> DataFrame:
+    """The first n rows of one day by all columns (all of them when the day has fewer)."""
+    return filter_day(ods, year, month, day).orderBy(*_asc(ODS_COLUMNS)).limit(n)
 
 
 def resolver_site_load(ods: DataFrame, hosts: DataFrame) -> DataFrame:

@@ -23,16 +23,18 @@ def ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_ip_ranges(read_table(spark, data_dir, "geo_ranges", ["line"]))
 
 
-_INDEXES: dict[tuple[str, str], RangeIndex] = {}
+_INDEXES: dict[tuple, RangeIndex] = {}
 
 
 def range_index(spark: SparkSession, data_dir: str) -> RangeIndex:
     """The range dimension listed per address block, materialized and counted.
 
-    The range file is fixed for a data set, so the index is built once per
-    session and data folder and shared by every job that looks addresses up.
+    The index is built once per session and state of the range file (names, sizes and times of its files) and shared
+    by every job that looks addresses up; a replaced range file gives a new index.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    files = read_table(spark, data_dir, "geo_ranges", ["line"]).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect()
+    key = (spark.sparkContext.applicationId, tuple(sorted(map(str, files))))
     if key not in _INDEXES:
         _INDEXES[key] = build_range_index(ranges(spark, data_dir))
     return _INDEXES[key]

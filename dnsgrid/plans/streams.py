@@ -16,19 +16,27 @@ from dnsgrid.operators.records import parse_json_log, with_record_id
 from dnsgrid.plans import common
 from dnsgrid.schemas import (BASE_FIELDS, DWD_SCHEMA, KEYED_DOC_COLUMNS, KEYED_ODS_COLUMNS,
                              KEYED_ODS_SCHEMA, ODS_SCHEMA, BASE_SCHEMA)
-from dnsgrid.sources.tables import read_partitioned
+from dnsgrid.sources.tables import read_partitioned, read_stored
 from dnsgrid.streaming import ingest, sinks, upsert, windows
-from dnsgrid.streaming.control import run_to_end, stop_after_batches
-from dnsgrid.streaming.sources import file_messages, table_stream
+from dnsgrid.streaming.control import drain, run_to_end
+from dnsgrid.streaming.sources import file_messages, kafka_messages, stored_table_path, table_stream
 
-MESSAGES_GLOB = "dns_messages.parquet"
-ODS_GLOB = "dns_ods.parquet"
+# Messages per micro-batch, as (least, most), for the jobs that write large files.
+LARGE_FILE_MESSAGES = (2_000_000, 5_000_000)
+CSV_MESSAGES = 90_000_000
 
 
 def messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
-             glob: str | None = MESSAGES_GLOB) -> DataFrame:
-    """The message topic as a stream of exported message files."""
-    return file_messages(spark, data_dir, glob=glob, max_files_per_trigger=max_files_per_trigger)
+             kafka: dict | None = None) -> DataFrame:
+    """The message topic: exported message files, or a live topic.
+
+    ``kafka`` holds arguments of ``kafka_messages`` (such as bootstrap_servers, topics and the bounds of a
+    micro-batch); without it the files of ``data_dir`` are read.
+    """
+    if kafka:
+        return kafka_messages(spark, **kafka)
+    return file_messages(spark, stored_table_path(spark, data_dir, "dns_messages"),
+                         max_files_per_trigger=max_files_per_trigger)
 
 
 def _dirs(spark: SparkSession, label: str, out: str | None, checkpoint: str | None):
@@ -47,15 +55,17 @@ def ingest_ods(spark: SparkSession, data_dir: str, out: str | None = None,
 
 def ingest_ods_large_files(spark: SparkSession, data_dir: str, out: str | None = None,
                            checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                           source: DataFrame | None = None) -> DataFrame:
+                           source: DataFrame | None = None, kafka: dict | None = None,
+                           messages_per_trigger: tuple[int, int] = LARGE_FILE_MESSAGES) -> DataFrame:
     """ODS ingest writing one file per day partition per bounded micro-batch.
 
-    With Kafka the bounds are ``maxOffsetsPerTrigger=5,000,000`` and
-    ``minOffsetsPerTrigger=2,000,000`` (see ``kafka_messages``); file input is
-    bounded by files per trigger.
+    A live topic (``kafka``, see ``messages``) is read ``messages_per_trigger`` (least, most) messages at a time; file
+    input is bounded by files per trigger.
     """
+    if kafka:
+        kafka = {"min_per_trigger": messages_per_trigger[0], "max_per_trigger": messages_per_trigger[1], **kafka}
     table, ckpt = _dirs(spark, "ingest_ods_large_files", out, checkpoint)
-    src = source if source is not None else messages(spark, data_dir, max_files_per_trigger)
+    src = source if source is not None else messages(spark, data_dir, max_files_per_trigger, kafka)
     run_to_end(ingest.start_table_append(ingest.ods_records(src), table, ckpt, one_file_per_day=True))
     return read_partitioned(spark, table, ODS_SCHEMA)
 
@@ -83,7 +93,7 @@ def stream_upsert_documents(spark: SparkSession, data_dir: str, out: str | None
     store, ckpt = _dirs(spark, "documents", out, checkpoint)
     src = source if source is not None else messages(spark, data_dir)
     run_to_end(upsert.start_upsert(document_rows(src), store, "id", "msg_offset", ["id_day"], ckpt))
-    return spark.read.parquet(store).select(*KEYED_DOC_COLUMNS)
+    return read_stored(spark, store, ", ".join(f"{c} string" for c in KEYED_DOC_COLUMNS))
 
 
 def upsert_keyed_ods(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -93,26 +103,25 @@ def upsert_keyed_ods(spark: SparkSession, data_dir: str, out: str | None = None,
     src = source if source is not None else messages(spark, data_dir)
     rows = ingest.keyed_ods_records(src, keep=["msg_offset"])
     run_to_end(upsert.start_upsert(rows, store, "id", "msg_offset", ["year", "month", "day"], ckpt))
-    return read_partitioned(spark, store, KEYED_ODS_SCHEMA).select(*KEYED_ODS_COLUMNS)
+    return read_stored(spark, store, KEYED_ODS_SCHEMA).select(*KEYED_ODS_COLUMNS)
 
 
 def stream_pipe_to_csv(spark: SparkSession, data_dir: str, out: str | None = None,
                        checkpoint: str | None = None, trigger_every: str = "60 seconds",
-                       source: DataFrame | None = None) -> DataFrame:
-    """Append pipe-topic records as CSV files with a header, every minute.
+                       source: DataFrame | None = None, kafka: dict | None = None,
+                       messages_per_trigger: int = CSV_MESSAGES) -> DataFrame:
+    """Append pipe-topic records as CSV files with a header, every minute, until all input is consumed.
 
-    With Kafka, bound each trigger with ``max_per_trigger=90_000_000``.
+    A live topic (``kafka``, see ``messages``) is read at most ``messages_per_trigger`` messages at a time.
     """
+    if kafka:
+        kafka = {"max_per_trigger": messages_per_trigger, **kafka}
     path, ckpt = _dirs(spark, "pipe_csv", out, checkpoint)
-    rows = windows.pipe_records(source if source is not None else messages(spark, data_dir))
-    query = sinks.start_csv(rows, path, ckpt, trigger={"processingTime": trigger_every})
-    # Without a per-trigger limit the first trigger takes every landed file,
-    # so a finished export is fully written once that batch commits.
-    stop_after_batches(query, batches=1)
-    if query.exception() is not None:
-        raise query.exception()
+    rows = windows.pipe_records(source if source is not None else messages(spark, data_dir, kafka=kafka))
+    drain(sinks.start_csv(rows, path, ckpt, trigger={"processingTime": trigger_every}))
     return (spark.read.schema(BASE_SCHEMA)
-                 .options(header="true", quote='"', escape='"', multiLine="true", lineSep="\n").csv(path)
+                 .options(header="true", quote='"', escape='"', multiLine="true", lineSep="\n",
+                          ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
                  .select(*BASE_FIELDS))
 
 
@@ -122,7 +131,7 @@ def stream_parse_preview(spark: SparkSession, data_dir: str, out: str | None = N
     log, ckpt = _dirs(spark, "parse_preview", out, checkpoint)
     rows = parse_json_log(ingest.json_topic(source if source is not None else messages(spark, data_dir)))
     run_to_end(sinks.start_foreach(rows, sinks.preview_and_log(log), ckpt))
-    return sinks.read_batch_log(spark, log).select(*BASE_FIELDS)
+    return sinks.read_batch_log(spark, log, BASE_SCHEMA).select(*BASE_FIELDS)
 
 
 def follow_ods_stream(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -132,9 +141,9 @@ def follow_ods_stream(spark: SparkSession, data_dir: str, out: str | None = None
     ``source`` may be any ODS stream, such as ``catalog_table_stream``.
     """
     log, ckpt = _dirs(spark, "follow_ods", out, checkpoint)
-    rows = source if source is not None else table_stream(spark, data_dir, ODS_SCHEMA, glob=ODS_GLOB)
+    rows = source if source is not None else table_stream(spark, stored_table_path(spark, data_dir, "dns_ods"), ODS_SCHEMA)
     run_to_end(sinks.start_foreach(rows, sinks.preview_and_log(log), ckpt))
-    return sinks.read_batch_log(spark, log).select(*ODS_SCHEMA.fieldNames())
+    return sinks.read_batch_log(spark, log, ODS_SCHEMA).select(*ODS_SCHEMA.fieldNames())
 
 
 def stream_ods_to_dwd(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -145,7 +154,7 @@ def stream_ods_to_dwd(spark: SparkSession, data_dir: str, out: str | None = None
     pick up a new range file.
     """
     table, ckpt = _dirs(spark, "stream_dwd", out, checkpoint)
-    src = source if source is not None else table_stream(spark, data_dir, ODS_SCHEMA, glob=ODS_GLOB)
+    src = source if source is not None else table_stream(spark, stored_table_path(spark, data_dir, "dns_ods"), ODS_SCHEMA)
     rows = enrich_client_geo(src, common.range_index(spark, data_dir))
     run_to_end(ingest.start_table_append(rows, table, ckpt))
     return read_partitioned(spark, table, DWD_SCHEMA)
@@ -163,7 +172,7 @@ def stream_window_counts(spark: SparkSession, data_dir: str, out: str | None = N
     counts = windows.window_counts(windows.timed_com_events(src))
     run_to_end(sinks.start_foreach(counts, lambda b, i: sinks.write_batch_log(b, i, log), ckpt,
                                    output_mode="update"))
-    return (sinks.read_batch_log(spark, log)
+    return (sinks.read_batch_log(spark, log, counts.schema)
                  .groupBy("window_start", "window_end", "client_ip").agg(F.max("cnt").alias("cnt")))
 
 
@@ -180,7 +189,7 @@ def window_top_clients(spark: SparkSession, data_dir: str, out: str | None = Non
     counts = windows.window_counts(windows.timed_com_events(src), lateness="10 seconds")
     top = windows.top_windows(counts, n)
     run_to_end(sinks.start_foreach(top, sinks.preview_and_log(log, rows=30), ckpt, output_mode="complete"))
-    logged = sinks.read_batch_log(spark, log)
+    logged = sinks.read_batch_log(spark, log, top.schema)
     last = logged.agg(F.max(sinks.BATCH_COL).alias("_last"))
     return (logged.join(F.broadcast(last), logged[sinks.BATCH_COL] == last["_last"])
                   .select("window_start", "window_end", "client_ip", "cnt"))

@@ -9,13 +9,18 @@ from dnsgrid.schemas import DATE_PARTS
 
 # CSV dialect used for every export: quote with '"', escape a quote by
 # doubling it, so values holding commas, quotes or line breaks read back whole.
-CSV_OPTIONS = {"quote": '"', "escape": '"'}
+# Blanks around a value belong to it.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str] | None = None,
                       fmt: str = "parquet", mode: str = "append") -> None:
-    """Write a day-partitioned table (dynamic partitions from the rows)."""
-    (df.write.format(fmt).mode(mode).partitionBy(*(partition_cols or DATE_PARTS)).save(path))
+    """Write a day-partitioned table (dynamic partitions from the rows).
+
+    Rows are brought together by partition first, large partitions in several
+    tasks, so each day gets few files however many tasks computed it.
+    """
+    (df.hint("rebalance", *(partition_cols or DATE_PARTS)).write.format(fmt).mode(mode).partitionBy(*(partition_cols or DATE_PARTS)).save(path))
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str] | None = None,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -60,6 +61,16 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType,
     return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
+    """Read what a job has stored under ``path``; no rows when it has had nothing to store and made no folder."""
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def scan_catalog_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
     """Read a catalog table by name; ``columns`` prunes the scan."""
     df = spark.table(table)

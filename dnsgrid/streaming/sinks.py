@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dnsgrid.sinks.batch import replace_partitions
+from pyspark.sql.types import LongType, StructField, StructType
+
+from dnsgrid.sinks.batch import CSV_OPTIONS, replace_partitions
+from dnsgrid.sources.tables import read_stored
 
 BATCH_COL = "batch_id"
 
@@ -22,9 +25,12 @@ def write_batch_log(batch: DataFrame, batch_id: int, path: str, fmt: str = "parq
     replace_partitions(batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")), path, [BATCH_COL], fmt)
 
 
-def read_batch_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """All rows of a batch log, with the ``batch_id`` column."""
-    return spark.read.format(fmt).load(path)
+def read_batch_log(spark: SparkSession, path: str, schema: StructType | None = None,
+                   fmt: str = "parquet") -> DataFrame:
+    """All rows of a batch log, with the ``batch_id`` column; with ``schema`` also when no batch had rows."""
+    if schema is None:
+        return spark.read.format(fmt).load(path)
+    return read_stored(spark, path, StructType([*schema.fields, StructField(BATCH_COL, LongType())]), fmt)
 
 
 def preview_and_log(path: str | None, rows: int = 20, truncate: bool = False,
@@ -34,9 +40,11 @@ def preview_and_log(path: str | None, rows: int = 20, truncate: bool = False,
     def handle(batch: DataFrame, batch_id: int) -> None:
         print(f"-------------------------------------------\nBatch: {batch_id}\n"
               "-------------------------------------------")
+        batch.persist()  # printed and stored, but computed once
         batch.show(rows, truncate=truncate)
         if path:
             write_batch_log(batch, batch_id, path, fmt)
+        batch.unpersist()
     return handle
 
 
@@ -61,8 +69,7 @@ def start_csv(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None
               header: bool = True) -> StreamingQuery:
     """Append CSV files with a header line; exactly-once through the sink log."""
     return (rows.writeStream.format("csv").outputMode("append")
-                .option("header", str(header).lower()).option("quote", '"').option("escape", '"')
-                .option("lineSep", "\n")
+                .option("header", str(header).lower()).option("lineSep", "\n").options(**CSV_OPTIONS)
                 .option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": "60 seconds"})).start(path))
 

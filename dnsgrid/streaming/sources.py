@@ -60,6 +60,18 @@ def table_stream(spark: SparkSession, path: str, schema: StructType = ODS_SCHEMA
     return reader.load(path).select(*schema.fieldNames())
 
 
+def stored_table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Stream path of a table in ``data_dir``, be it one file or a folder of files.
+
+    A file stream takes a folder or a pattern; for a single file the braces make a pattern that only its name matches.
+    """
+    folder = f"{data_dir.rstrip('/')}/{name}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return folder
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def catalog_table_stream(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
     """Rows appended to a catalog table, as a stream."""
     df = spark.readStream.table(table)

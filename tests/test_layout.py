@@ -64,21 +64,27 @@ def test_trial_enrich_day_limits_rows(spark, sf0001, workdir):
     assert warehouse.trial_enrich_day(spark, sf0001, "zz", "zz", "zz", out=f"{workdir}/u").count() == 0
 
 
-def test_large_day_slice_is_a_sub_multiset(spark, sf001):
-    from collections import Counter
-
+def test_day_slice_is_the_first_rows(spark, sf001):
     from dnsgrid.operators.reports import day_slice
     from dnsgrid.plans.common import ods
     rows = ods(spark, sf001)
-    day = Counter(map(tuple, rows.where("year = '2026' AND month = '03' AND day = '04'").collect()))
-    picked = day_slice(rows, "2026", "03", "04", n=300, exact_rows=10)
-    got = Counter(map(tuple, picked.collect()))
-    assert sum(got.values()) == 300
-    assert all(got[k] <= day[k] for k in got)
-    again = Counter(map(tuple, day_slice(rows, "2026", "03", "04", n=300, exact_rows=10).collect()))
-    assert again == got
-    everything = day_slice(rows, "2026", "03", "04", n=10 ** 6, exact_rows=10)
-    assert everything.count() == sum(day.values())
+    first_nulls = lambda row: [(v is not None, (v or "").encode()) for v in row]
+    day = sorted(map(tuple, rows.where("year = '2026' AND month = '03' AND day = '04'").collect()), key=first_nulls)
+    for n in (7, 300, 10 ** 6):
+        assert sorted(map(tuple, day_slice(rows, "2026", "03", "04", n=n).collect()), key=first_nulls) == day[:n]
+
+
+def test_compaction_empties_a_day_without_rows(spark, sf001, workdir):
+    from dnsgrid.operators.layout import compact_day
+    from dnsgrid.plans.common import ods
+    from dnsgrid.schemas import ODS_SCHEMA
+    from dnsgrid.sources.tables import read_partitioned
+    rows = ods(spark, sf001)
+    for day in ("04", "05"):
+        compact_day(rows, f"{workdir}/emptied", "2026", "03", day, files=2)
+    compact_day(rows.where("day != '04'"), f"{workdir}/emptied", "2026", "03", "04")
+    left = read_partitioned(spark, f"{workdir}/emptied", ODS_SCHEMA)
+    assert left.count() == rows.where("year = '2026' AND month = '03' AND day = '05'").count()
 
 
 def test_csv_export_round_trips_awkward_values(spark, workdir):
@@ -86,7 +92,7 @@ def test_csv_export_round_trips_awkward_values(spark, workdir):
     from dnsgrid.sinks.batch import write_csv
     from dnsgrid.sources.exports import read_written_csv
     # Made-up free-text payloads with separators, quotes and line breaks.
-    values = ['a,b', 'say "hi"', "line1\nline2", "crlf\r\nend", "back\\slash", "", None]
+    values = ['a,b', 'say "hi"', "line1\nline2", "crlf\r\nend", "back\\slash", " padded ", "\ttab", "", None]
     rows = [tuple([v] + ["x"] * (len(ODS_COLUMNS) - 1)) for v in values]
     df = spark.createDataFrame(rows, ODS_SCHEMA)
     write_csv(df, f"{workdir}/out")

@@ -112,3 +112,15 @@ def test_delimited_text_by_position(spark, workdir):
         fh.write("a,b,c,d\nshort,x\n\"q,r\",s,t,u\n")
     rows = read_delimited_text(spark, workdir, {"client_ip": 0, "target_ip": 3}, min_fields=4).collect()
     assert [tuple(r) for r in rows] == [("a", "d"), ('"q', "t")]
+
+
+def test_second_sixty_and_text_after_the_object_are_rejected(spark):
+    from pyspark.sql import functions as F
+
+    from dnsgrid.functions.records import event_time, json_string_member
+    # Made-up envelopes and times.
+    rows = spark.createDataFrame([('{"message": "a"}', "20260301120059"), (' {"message": "a"} ', "20260301120060"),
+                                  ('{"message": "a"} junk', "20260301126000"), ('{"message": "a"}{}', None)], "v string, t string")
+    got = rows.select(json_string_member("v", "message").alias("m"), event_time("t").isNotNull().alias("t")).collect()
+    assert [r["m"] for r in got] == ["a", "a", None, None]
+    assert [r["t"] for r in got] == [True, False, False, False]

@@ -195,3 +195,36 @@ def test_one_file_per_day_per_batch(spark, workdir):
         folder = f"{table}/year=2026/month=03/day={day}"
         files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
         assert len(files) == 3
+
+
+def test_jobs_read_tables_stored_as_folders(spark, sf0001, workdir):
+    data = f"{workdir}/folders"
+    for name in ("dns_messages", "dns_ods", "geo_ranges"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{data}/{name}.parquet")
+    for job in (streams.ingest_ods, streams.stream_ods_to_dwd, streams.stream_pipe_to_csv):
+        one_file, folder = job(spark, sf0001), job(spark, data)
+        assert folder.count() == one_file.count() > 0 and folder.exceptAll(one_file).isEmpty()
+    each = streams.messages(spark, data, max_files_per_trigger=1)
+    assert streams.stream_pipe_to_csv(spark, data, source=each, trigger_every="1 second").count() == folder.count()
+
+
+def test_stream_lookup_works_with_a_large_index(spark, sf0001, workdir):
+    from dnsgrid.operators.geo import build_range_index, enrich_client_geo
+    from dnsgrid.plans import common
+    from dnsgrid.streaming.control import run_to_end
+    from dnsgrid.streaming.ingest import start_table_append
+    from dnsgrid.streaming.sources import stored_table_path, table_stream
+    index = build_range_index(common.ranges(spark, sf0001), broadcast_rows=0)
+    rows = enrich_client_geo(table_stream(spark, stored_table_path(spark, sf0001, "dns_ods")), index)
+    run_to_end(start_table_append(rows, f"{workdir}/large_index", f"{workdir}/large_index_checkpoint"))
+    assert spark.read.parquet(f"{workdir}/large_index").where("country is not null").count() == common.dwd(
+        spark, sf0001).where("country is not null").count()
+
+
+def test_jobs_without_valid_messages_return_no_rows(spark, sf0001, workdir):
+    spark.read.parquet(f"{sf0001}/dns_messages.parquet").limit(5).selectExpr(
+        "msg_offset", "topic", "kafka_partition", "kafka_ts", "cast('junk' as binary) value").write.parquet(
+        f"{workdir}/junk/dns_messages.parquet")
+    for job in (streams.stream_parse_preview, streams.stream_upsert_documents, streams.upsert_keyed_ods,
+                streams.stream_window_counts, streams.window_top_clients):
+        assert job(spark, f"{workdir}/junk").count() == 0
