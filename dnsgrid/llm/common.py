@@ -105,10 +105,10 @@ def _jumped(pointers: DataFrame) -> DataFrame:
 
 
 def linked_in_buckets(buckets: DataFrame, near: Callable[[Column, Column], Column],
-                      confirm: Callable[[DataFrame], DataFrame], first_leaders: int = 8) -> DataFrame:
+                      confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected groups among nodes that share buckets, without forming all pairs of a bucket.
 
-    ``buckets`` has rows (key, node, mark). A round picks up to ``first_leaders`` random leaders in each bucket and pairs them with the members
+    ``buckets`` has rows (key, node, mark). A round picks random leaders in each bucket, in the first round one, and pairs them with the members
     that are not yet in their group and whose mark is ``near`` the leader's; ``confirm`` gets the new pairs (a, b),
     a < b, and returns those that are true links. A bucket whose members have all met in one group is finished. Every
     round has four times as many leaders per bucket as the one before, until one finds no new link.
@@ -122,7 +122,7 @@ def linked_in_buckets(buckets: DataFrame, near: Callable[[Column, Column], Colum
             "low != high").select("key"), "open_keys")
         rows = write_and_read(rows.join(open_keys, "key"), "open_buckets")
         order = F.xxhash64("node", F.lit(salt))
-        leaders = rows.groupBy("key", F.pmod(order, F.lit(first_leaders * 4 ** salt)).alias("slot")).agg(
+        leaders = rows.groupBy("key", F.pmod(order, F.lit(4 ** salt)).alias("slot")).agg(
             F.min(F.struct(order.alias("order"), F.col("node"), F.col("grp"), F.col("mark"))).alias("lead")).select("key", "lead")
         pairs = rows.join(leaders, "key").where((F.col("grp") != F.col("lead.grp")) & near(F.col("mark"), F.col("lead.mark"))
                                                 ).select(F.least("node", "lead.node").alias("a"),

@@ -68,7 +68,7 @@ def signatures(hashes: list[np.ndarray], weights: list[np.ndarray], registers: i
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, content, bands, shingles) for documents with words.
+    """Rows (doc_id, content, bands, n_shingles, shingles) for documents with words.
 
     ``content`` is equal for equal shingle sets, ``bands`` holds one hash per band, and ``shingles`` are 32-bit hashes.
     """
@@ -81,11 +81,11 @@ def sketch(docs: DataFrame) -> DataFrame:
         for i in range(BAND_ROWS):
             keys = mix(keys + owners.reshape(-1, BANDS, BAND_ROWS)[:, :, i] + _STEP)
         return [(d, mix(h).sum().tobytes() + np.bitwise_xor.reduce(mix(h ^ _STEP)).tobytes(), k,
-                 np.unique((h >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                 len(h), np.unique((h >> np.uint64(32)).astype(np.uint32).view(np.int32)))
                 for (d, h, _), k in zip(found, keys.view(np.int64))]
 
     return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), work,
-                    "doc_id long, content binary, bands array<long>, shingles array<int>")
+                    "doc_id long, content binary, bands array<long>, n_shingles int, shingles array<int>")
 
 
 def group_documents(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
@@ -97,15 +97,17 @@ def group_documents(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY)
     sketches = write_and_read(sketch(docs), "sketches")
     firsts = write_and_read(sketches.groupBy("content").agg(F.min("doc_id").alias("first")), "contents")
     members = write_and_read(sketches.select("doc_id", "content").join(firsts, "content").select("doc_id", "first"), "copies")
-    distinct = sketches.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    distinct = sketches.select("doc_id", "bands", "n_shingles").join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        side = lambda c: sketches.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_shingles"))
+        wanted = write_and_read(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+        compared = write_and_read(sketches.select("doc_id", "shingles").join(wanted, "doc_id", "left_semi"), "shingles")
+        side = lambda c: compared.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_shingles"))
         both = F.size(F.array_intersect("a_shingles", "b_shingles"))
         union = F.size("a_shingles") + F.size("b_shingles") - both
         return pairs.join(side("a"), "a").join(side("b"), "b").where(both >= least_similarity * union).select("a", "b")
 
-    buckets = distinct.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"), F.size("shingles").alias("mark"))
+    buckets = distinct.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("mark"))
     near_size = lambda a, b: F.least(a, b) >= least_similarity * F.greatest(a, b)
     groups = linked_in_buckets(buckets, near_size, confirm).select(F.col("node").alias("first"), "root")
     classes = members.join(groups, "first", "left").select("doc_id", F.coalesce("root", "first").alias("class_id"))
