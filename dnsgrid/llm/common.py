@@ -9,7 +9,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsgrid.operators.geo import write_and_read
@@ -104,35 +104,55 @@ def _jumped(pointers: DataFrame) -> DataFrame:
         "node", F.col("after").alias("next"))
 
 
-def linked_in_buckets(buckets: DataFrame, near: Callable[[Column, Column], Column],
-                      confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Connected groups among nodes that share buckets, without forming all pairs of a bucket.
+def linked_in_buckets(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Connected groups among nodes that share buckets, as rows (node, root), without forming all pairs of a bucket.
 
-    ``buckets`` has rows (key, node, mark). A round picks random leaders in each bucket, in the first round one, and pairs them with the members
-    that are not yet in their group and whose mark is ``near`` the leader's; ``confirm`` gets the new pairs (a, b),
-    a < b, and returns those that are true links. A bucket whose members have all met in one group is finished. Every
-    round has four times as many leaders per bucket as the one before, until one finds no new link.
+    ``buckets`` has rows (key, node) of integers. A round picks random leaders in each bucket, one in the first round and
+    four times as many in every later one, and pairs them with the members that are not yet in their group. ``confirm``
+    gets the new pairs (a, b), a < b, and returns those that are true links. A bucket whose members have all met in one
+    group is finished. The search ends when a round has no new pairs or, after the first, finds no link.
     """
-    links, groups, tested = None, None, None
+    groups, tested = None, None
     for salt in count():
-        rows = buckets.withColumn("grp", F.col("node"))
+        # Exclusive or with a fixed mask orders the nodes anew in every round and can be undone.
+        mask = F.xxhash64(F.lit(salt))
+        slot = F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(4 ** salt)).alias("slot")
+        leaders = write_and_read(buckets.groupBy("key", slot).agg(
+            F.min(F.col("node").bitwiseXOR(mask)).alias("lead"), F.max(F.col("node").bitwiseXOR(mask)).alias("last")).where(
+            F.lit(salt > 0) | (F.col("lead") != F.col("last"))).select("key", F.col("lead").bitwiseXOR(mask).alias("lead")), "leaders")
+        rows = buckets.join(leaders, "key").where("node != lead")
+        pairs = rows.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
         if groups is not None:
-            rows = buckets.join(groups, "node", "left").select("key", "node", "mark", F.coalesce("root", "node").alias("grp"))
-        open_keys = write_and_read(rows.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where(
-            "low != high").select("key"), "open_keys")
-        rows = write_and_read(rows.join(open_keys, "key"), "open_buckets")
-        order = F.xxhash64("node", F.lit(salt))
-        leaders = rows.groupBy("key", F.pmod(order, F.lit(4 ** salt)).alias("slot")).agg(
-            F.min(F.struct(order.alias("order"), F.col("node"), F.col("grp"), F.col("mark"))).alias("lead")).select("key", "lead")
-        pairs = rows.join(leaders, "key").where((F.col("grp") != F.col("lead.grp")) & near(F.col("mark"), F.col("lead.mark"))
-                                                ).select(F.least("node", "lead.node").alias("a"),
-                                                         F.greatest("node", "lead.node").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+            pairs = _between_groups(pairs, groups).select("a", "b").join(tested, ["a", "b"], "left_anti")
         pairs = write_and_read(pairs, "pairs")
+        if pairs.isEmpty():
+            return connected_groups(pairs) if groups is None else groups
         tested = pairs if tested is None else tested.unionByName(pairs)
         found = write_and_read(confirm(pairs), "confirmed")
-        if found.isEmpty():
-            return groups if groups is not None else connected_groups(found)
-        links = found if links is None else links.unionByName(found)
-        groups, buckets = connected_groups(links), rows.select("key", "node", "mark")
+        if salt and found.isEmpty():
+            return groups
+        groups = connected_groups(found) if groups is None else _merged(groups, found)
+        buckets = _open_buckets(buckets.join(leaders.select("key").distinct(), "key", "left_semi"), groups)
+
+
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose nodes are in different groups, with these as ``a_root`` and ``b_root``."""
+    root = lambda c: groups.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
+    return pairs.join(root("a"), "a", "left").join(root("b"), "b", "left").select(
+        "a", "b", F.coalesce("a_root", "a").alias("a_root"), F.coalesce("b_root", "b").alias("b_root")).where("a_root != b_root")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after further links between their nodes or new ones."""
+    joined = connected_groups(_between_groups(links, groups).select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+    moved = groups.join(joined.select(F.col("node").alias("root"), F.col("root").alias("into")), "root", "left").select(
+        "node", F.coalesce("into", "root").alias("root"))
+    return write_and_read(moved.unionByName(joined.join(groups, "node", "left_anti")), "groups")
+
+
+def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The buckets whose members are in more than one group."""
+    rows = write_and_read(buckets.join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "buckets")
+    keys = write_and_read(rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
+        "low != high").select("key"), "open_keys")
+    return rows.join(keys, "key", "left_semi").select("key", "node")
