@@ -50,20 +50,30 @@ def name_fields(fields) -> list[Column]:
     return [F.get(arr, i).alias(name) for i, name in enumerate(BASE_FIELDS)]
 
 
-def json_string_member(col, member: str) -> Column:
-    """The member's text when ``col`` is a JSON object whose member is a string.
+def json_object_member(col, member: str) -> tuple[Column, Column]:
+    """Whether ``col`` is exactly one JSON object, and that object's ``member`` when it is a string.
 
-    Malformed JSON, text after the object, a missing or null member, and
-    non-string members all give null, so bad envelopes are dropped instead of
-    stopping the job.  The parser ignores what follows a value, so the text is
-    parsed inside an object of our own that goes on after it.
+    The parser ignores what follows a value, so the text is parsed inside an
+    object of our own that goes on after it.
     """
     parsed = F.try_parse_json(F.concat(F.lit('{"text":'), _c(col), F.lit(',"text ends":1}')))
     member_value = F.variant_get(parsed, f"$.text.{member}", "variant")
     is_whole = F.variant_get(parsed, "$['text ends']", "int") == 1
     is_object = F.schema_of_variant(F.variant_get(parsed, "$.text", "variant")).startswith("OBJECT")
     is_string = F.schema_of_variant(member_value) == "STRING"
-    return F.when(is_whole & is_object & is_string, F.variant_get(parsed, f"$.text.{member}", "string"))
+    return (F.coalesce(is_whole & is_object, F.lit(False)),
+            F.when(is_string, F.variant_get(parsed, f"$.text.{member}", "string")))
+
+
+def json_string_member(col, member: str) -> Column:
+    """The member's text when ``col`` is a JSON object whose member is a string.
+
+    Malformed JSON, text after the object, a missing or null member, and
+    non-string members all give null, so bad envelopes are dropped instead of
+    stopping the job.
+    """
+    is_object, text = json_object_member(col, member)
+    return F.when(is_object, text)
 
 
 def date_part_columns(time_col="time") -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dnsgrid.functions import records as R
-from dnsgrid.schemas import BASE_FIELDS, ODS_COLUMNS
+from dnsgrid.schemas import BASE_FIELDS, JSON_TOPIC, ODS_COLUMNS, PIPE_TOPIC
 
 
 def _fields_rows(df: DataFrame, fields, keep: list[str] | None) -> DataFrame:
@@ -45,6 +45,34 @@ def parse_delimited_log(df: DataFrame, sep: str = "|", value_col: str = "value",
     return _fields_rows(df, R.nine_fields(F.col(value_col).cast("string"), sep), keep)
 
 
+def parse_topics(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Records of both message topics in one scan, each parsed by the rules of its topic."""
+    text = F.col("value").cast("string")
+    fields = F.when(F.col("topic") == JSON_TOPIC, R.nine_fields(R.json_string_member(text, "message"), ",")).when(
+        F.col("topic") == PIPE_TOPIC, R.nine_fields(text, "|"))
+    return _fields_rows(df, fields, keep)
+
+
+def rejected_messages(df: DataFrame) -> DataFrame:
+    """Messages that no parser accepts, as (msg_offset, topic, reason, value).
+
+    ``reason`` names the first failed check: ``json`` (not exactly one JSON
+    object), ``message`` (no string member of that name), ``fields`` (not nine
+    fields), ``time`` (too short to hold a day) or ``topic`` (unknown topic).
+    """
+    text = F.col("value").cast("string")
+    is_object, message = R.json_object_member(text, "message")
+    fields = R.nine_fields(message, ",")
+    of_json = (F.when(~is_object, "json").when(message.isNull(), "message").when(fields.isNull(), "fields")
+                .when(F.length(F.get(fields, 2)) < 8, "time"))
+    of_pipe = F.when(R.nine_fields(text, "|").isNull(), "fields")
+    reason = (F.when(F.col("topic") == JSON_TOPIC, of_json).when(F.col("topic") == PIPE_TOPIC, of_pipe)
+               .otherwise(F.lit("topic")))
+    # As in _fields_rows, the generator keeps the filter from repeating the parsing.
+    found = F.explode(F.filter(F.array(reason), lambda r: r.isNotNull())).alias("reason")
+    return df.select("msg_offset", "topic", found, "value")
+
+
 def filter_dated(df: DataFrame) -> DataFrame:
     """Keep records whose time has at least 8 characters (a day is known)."""
     return df.where(F.length("time") >= 8)

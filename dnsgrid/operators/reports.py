@@ -169,6 +169,21 @@ def ranked_domains_per_country(dwd: DataFrame, k: int = 20, limit: int = 100) ->
                           F.col("domain").asc_nulls_last()).limit(limit)
 
 
+def nx_domains_by_country(answers: DataFrame, k: int = 20) -> DataFrame:
+    """Domains ranked within each client country by answers that the name does not exist; ties share ranks.
+
+    ``answers`` holds such answers only (see ``filter_nx``), with ``country`` and ``domain``.
+    """
+    counted = count_by(answers.select("country", F.lower("domain").alias("domain")), ["country", "domain"])
+    order = Window.partitionBy("country").orderBy(F.col("cnt").desc())
+    return counted.withColumn("rk", F.rank().over(order).cast("long")).where(F.col("rk") <= k)
+
+
+def filter_nx(df: DataFrame) -> DataFrame:
+    """Rows answered with "no such name": response code 3, or NX in any letter case."""
+    return df.where((F.col("rcode") == "3") | (F.upper("rcode") == "NX"))
+
+
 def day_edge_records(ods: DataFrame, year: str, month: str, day: str, n: int = 20,
                      latest: bool = False) -> DataFrame:
     """The n earliest (or latest) rows of one day by time text.
@@ -223,9 +238,9 @@ def message_lag_profile(records: DataFrame) -> DataFrame:
     "invalid".  The profile shows how late data arrives, the basis for a
     stream's lateness bound.
     """
-    event = event_time("time")
-    lag = F.unix_micros("kafka_ts") - F.unix_micros(event)
-    label = F.when(event.isNull(), F.lit("invalid"))
+    timed = records.select("topic", (F.unix_micros("kafka_ts") - F.unix_micros(event_time("time"))).alias("lag"))
+    lag = F.col("lag")
+    label = F.when(lag.isNull(), F.lit("invalid"))
     for name, lower in reversed(LAG_CLASSES):
         label = label.when(F.lit(True) if lower is None else lag >= lower, F.lit(name))
-    return count_by(records.select("topic", label.alias("lag_class")), ["topic", "lag_class"])
+    return count_by(timed.select("topic", label.alias("lag_class")), ["topic", "lag_class"])

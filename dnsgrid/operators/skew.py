@@ -75,7 +75,8 @@ def salted_target_client_histogram(df: DataFrame, watchlist: DataFrame, hot: str
 
     ``hot`` defaults to the listed target with the most rows, found by a
     first pass that reads only the target column (map-side partial counts,
-    one value to the driver) before the salted pass.
+    one value to the driver) before the salted pass.  The salt comes from all
+    columns of ``df``; ``time`` beside the two counted ones spreads rows well.
     """
     rows = listed_target_rows(df, watchlist, df.columns)
     if hot is None:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dnsgrid.operators.geo import (RangeIndex, build_range_index, enrich_both_geo, enrich_client_geo,
                                    write_and_read)
 from dnsgrid.operators.records import filter_resolved, normalize_log
-from dnsgrid.schemas import ODS_COLUMNS
+from dnsgrid.schemas import DWD_SCHEMA, ODS_COLUMNS
 from dnsgrid.session import new_run_dir
 from dnsgrid.sources.ranges import load_ip_ranges
-from dnsgrid.sources.tables import read_table
+from dnsgrid.sources.tables import read_partitioned, read_table, scan_catalog_table
 
 
 def ods(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -40,8 +41,20 @@ def range_index(spark: SparkSession, data_dir: str) -> RangeIndex:
     return _INDEXES[key]
 
 
-def dwd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detail rows: every raw row with its client location, text normalized."""
+def stored(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """A stored day-partitioned table, named by its folder (any text with a slash) or in the catalog."""
+    if "/" in table:
+        return read_partitioned(spark, table, schema)
+    return scan_catalog_table(spark, table, schema.fieldNames())
+
+
+def dwd(spark: SparkSession, data_dir: str, detail: str | None = None) -> DataFrame:
+    """Detail rows: every raw row with its client location, text normalized.
+
+    ``detail`` names a table that already holds them.
+    """
+    if detail:
+        return stored(spark, detail, DWD_SCHEMA)
     return enrich_client_geo(ods(spark, data_dir), range_index(spark, data_dir))
 
 

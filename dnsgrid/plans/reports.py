@@ -1,4 +1,8 @@
-"""Report jobs over the raw and detail layers."""
+"""Report jobs over the raw and detail layers.
+
+Reports that need locations take ``detail`` (or ``full_detail``), the folder or catalog name of a stored detail table;
+without it they look the addresses of the raw log up themselves.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,9 @@ from pyspark.sql import functions as F
 from dnsgrid.operators import reports as rep
 from dnsgrid.operators import skew
 from dnsgrid.operators.geo import enrich_client_geo, lookup_address
-from dnsgrid.operators.records import filter_resolved, parse_delimited_log, parse_json_log
+from dnsgrid.operators.records import filter_resolved, parse_topics
 from dnsgrid.plans import common
-from dnsgrid.schemas import JSON_TOPIC, PIPE_TOPIC
+from dnsgrid.schemas import DWD_FULL_SCHEMA, DWD_SCHEMA
 from dnsgrid.sinks.batch import write_csv, write_text_lines
 from dnsgrid.sources.tables import read_table
 
@@ -28,22 +32,22 @@ def top_clients(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def top_domains_in_country(spark: SparkSession, data_dir: str, country: str = "中国",
-                           n: int = 20, out: str | None = None) -> DataFrame:
+                           n: int = 20, out: str | None = None, detail: str | None = None) -> DataFrame:
     """Top domains requested by clients in one country, written as text lines."""
-    result = common.materialize(rep.top_domains_in_country(common.dwd(spark, data_dir), country, n))
+    result = common.materialize(rep.top_domains_in_country(common.dwd(spark, data_dir, detail), country, n))
     write_text_lines(result, common.output_dir(spark, out, "top_domains_in_country"), single_file=True)
     return result
 
 
 def top_domains_in_country_day(spark: SparkSession, data_dir: str, day: str = "29",
-                               country: str = "中国", n: int = 20) -> DataFrame:
+                               country: str = "中国", n: int = 20, detail: str | None = None) -> DataFrame:
     """Top domains for one country on one day of the month, over all months."""
-    return rep.top_domains_in_country_day(common.dwd(spark, data_dir), day, country, n)
+    return rep.top_domains_in_country_day(common.dwd(spark, data_dir, detail), day, country, n)
 
 
-def top_client_locations(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def top_client_locations(spark: SparkSession, data_dir: str, n: int = 20, detail: str | None = None) -> DataFrame:
     """Busiest client locations (country, province, city, carrier)."""
-    return rep.top_client_locations(common.dwd(spark, data_dir), n)
+    return rep.top_client_locations(common.dwd(spark, data_dir, detail), n)
 
 
 def top_pairs_by_hour(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -51,9 +55,9 @@ def top_pairs_by_hour(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return rep.top_pairs_by_hour(common.ods(spark, data_dir, ["client_ip", "target_ip", "time"]), n)
 
 
-def country_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_hour_profile(spark: SparkSession, data_dir: str, detail: str | None = None) -> DataFrame:
     """Rows per (client country, hour of day)."""
-    return rep.country_hour_profile(common.dwd(spark, data_dir))
+    return rep.country_hour_profile(common.dwd(spark, data_dir, detail))
 
 
 def top_client_traffic(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -82,9 +86,17 @@ def top_domains_per_listed_client(spark: SparkSession, data_dir: str, k: int = 1
 
 
 def ranked_domains_per_country(spark: SparkSession, data_dir: str, k: int = 20,
-                               limit: int = 100) -> DataFrame:
+                               limit: int = 100, detail: str | None = None) -> DataFrame:
     """Domains ranked within each client country, ties sharing ranks."""
-    return rep.ranked_domains_per_country(common.dwd(spark, data_dir), k, limit)
+    return rep.ranked_domains_per_country(common.dwd(spark, data_dir, detail), k, limit)
+
+
+def nx_domains_by_country(spark: SparkSession, data_dir: str, k: int = 20, detail: str | None = None) -> DataFrame:
+    """Domains answered with "no such name" most often per client country, to spot misconfigured lookups."""
+    if detail:
+        return rep.nx_domains_by_country(rep.filter_nx(common.stored(spark, detail, DWD_SCHEMA)), k)
+    answers = rep.filter_nx(common.ods(spark, data_dir, ["client_ip", "domain", "rcode"]))
+    return rep.nx_domains_by_country(lookup_address(answers, "client_ip", common.range_index(spark, data_dir)), k)
 
 
 def count_unresolved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +132,10 @@ def watchlist_target_counts(spark: SparkSession, data_dir: str, n: int = 10,
     return result
 
 
-def top_target_regions(spark: SparkSession, data_dir: str, n: int = 40) -> DataFrame:
+def top_target_regions(spark: SparkSession, data_dir: str, n: int = 40, full_detail: str | None = None) -> DataFrame:
     """Busiest target (country, province) pairs among resolved rows."""
+    if full_detail:
+        return rep.top_target_regions(common.stored(spark, full_detail, DWD_FULL_SCHEMA), n)
     rows = filter_resolved(common.ods(spark, data_dir, ["target_ip"]))
     located = lookup_address(rows, "target_ip", common.range_index(spark, data_dir),
                              ["t_country", "t_province", "t_city", "t_operator"])
@@ -135,23 +149,26 @@ def sampled_target_frequency(spark: SparkSession, data_dir: str, fraction: float
     return rep.sampled_key_frequency(rows, "target_ip", fraction, seed)
 
 
-def country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_counts(spark: SparkSession, data_dir: str, full_detail: str | None = None) -> DataFrame:
     """Full detail rows per client country."""
-    return rep.country_counts(_dwd_full_clients(spark, data_dir))
+    return rep.country_counts(_dwd_full_clients(spark, data_dir, full_detail))
 
 
 def country_counts_hot_routing(spark: SparkSession, data_dir: str,
-                               hot: tuple[str, ...] = ("中国", "日本")) -> DataFrame:
+                               hot: tuple[str, ...] = ("中国", "日本"),
+                               full_detail: str | None = None) -> DataFrame:
     """Full detail rows per client country, hot countries routed apart."""
-    return skew.country_counts_hot_routing(_dwd_full_clients(spark, data_dir), hot)
+    return skew.country_counts_hot_routing(_dwd_full_clients(spark, data_dir, full_detail), hot)
 
 
-def _dwd_full_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def _dwd_full_clients(spark: SparkSession, data_dir: str, full_detail: str | None) -> DataFrame:
     """Client locations of the full detail rows (resolved raw rows).
 
     Only the client lookup is needed for per-country counts; the target
     lookup never changes the row count.
     """
+    if full_detail:
+        return common.stored(spark, full_detail, DWD_FULL_SCHEMA)
     rows = filter_resolved(common.ods(spark, data_dir, ["client_ip", "target_ip"]))
     return lookup_address(rows, "client_ip", common.range_index(spark, data_dir))
 
@@ -165,14 +182,14 @@ def target_client_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def salted_target_client_histogram(spark: SparkSession, data_dir: str, hot: str | None = None,
                                    salts: int = 100) -> DataFrame:
     """The per-target client histogram with the hot target salted 100 ways."""
-    rows = filter_resolved(common.ods(spark, data_dir))
+    rows = filter_resolved(common.ods(spark, data_dir, ["client_ip", "target_ip", "time"]))
     return skew.salted_target_client_histogram(rows, _watchlist(spark, data_dir), hot, (salts,))
 
 
 def multilevel_salted_client_histogram(spark: SparkSession, data_dir: str, hot: str | None = None,
                                        levels: tuple[int, ...] = (100, 9, 1)) -> DataFrame:
     """The per-target client histogram de-salted in stages 100, 9, 1."""
-    rows = filter_resolved(common.ods(spark, data_dir))
+    rows = filter_resolved(common.ods(spark, data_dir, ["client_ip", "target_ip", "time"]))
     return skew.salted_target_client_histogram(rows, _watchlist(spark, data_dir), hot, levels)
 
 
@@ -192,8 +209,4 @@ def country_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay classes of broker receive time against event time, per topic."""
     messages = read_table(spark, data_dir, "dns_messages", ["topic", "kafka_ts", "value"])
-    keep = ["topic", "kafka_ts"]
-    json_rows = parse_json_log(messages.where(F.col("topic") == JSON_TOPIC), keep=keep)
-    pipe_rows = parse_delimited_log(messages.where(F.col("topic") == PIPE_TOPIC), "|", keep=keep)
-    both = json_rows.select(*keep, "time").unionByName(pipe_rows.select(*keep, "time"))
-    return rep.message_lag_profile(both)
+    return rep.message_lag_profile(parse_topics(messages, keep=["topic", "kafka_ts"]))

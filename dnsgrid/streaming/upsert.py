@@ -8,6 +8,11 @@ Each micro-batch is reduced to the latest version per key (highest
 3. write that to a staging folder unique to the attempt;
 4. replace exactly the touched partitions from the staging copy.
 
+Spark removes the old partitions before it moves the new ones in.  A crash
+between the two would lose stored rows, so the merged copy is named after its
+micro-batch: the restarted query replays that batch, finds the finished copy
+and puts it in place again instead of merging with what is left.
+
 Replaying a micro-batch (after a restart, or replaying the whole topic)
 recomputes the same latest versions, so the store does not change.  Keys must
 never move between partitions (the record id contains the event time, so its
@@ -35,17 +40,35 @@ def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     return df.groupBy(key).agg(latest.alias("_r")).select(*[F.col("_r." + c).alias(c) for c in cols])
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path object of ``path`` and its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _store_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
+def _finished_copy(spark: SparkSession, staging_root: str, batch_id: int) -> str | None:
+    """The completely written merged copy that an interrupted run left for this micro-batch."""
+    pattern, fs = _file_system(spark, f"{staging_root.rstrip('/')}/batch-{batch_id}-*/_SUCCESS")
+    found = fs.globStatus(pattern)
+    return found[0].getPath().getParent().toString() if found else None
+
+
 def merge_into(batch: DataFrame, store: str, schema: StructType, key: str, order_col: str,
-               partition_cols: list[str], staging_root: str, fmt: str = "parquet") -> None:
-    """Merge one batch into ``store`` (see the module description)."""
+               partition_cols: list[str], staging_root: str, fmt: str = "parquet", batch_id: int = 0) -> None:
+    """Merge one batch into ``store`` (see the module description).
+
+    The merged copy is deleted once it is in place; one that an earlier run left behind stays.
+    """
     spark = batch.sparkSession
+    finished = _finished_copy(spark, staging_root, batch_id)
+    if finished:
+        replace_partitions(spark.read.schema(schema).format(fmt).load(finished), store, partition_cols, fmt)
+        return
     newest = latest_per_key(batch.select(*schema.fieldNames()), key, order_col).cache()
     try:
         touched = [tuple(r) for r in newest.select(*partition_cols).distinct().collect()]
@@ -61,9 +84,11 @@ def merge_into(batch: DataFrame, store: str, schema: StructType, key: str, order
                 cond = cond | match
             stored = spark.read.schema(schema).format(fmt).load(store).where(cond)
             merged = latest_per_key(stored.select(*schema.fieldNames()).unionByName(newest), key, order_col)
-        staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
+        staging = f"{staging_root.rstrip('/')}/batch-{batch_id}-{uuid.uuid4().hex}"
         merged.write.format(fmt).mode("errorifexists").save(staging)
         replace_partitions(spark.read.schema(schema).format(fmt).load(staging), store, partition_cols, fmt)
+        staged, fs = _file_system(spark, staging)
+        fs.delete(staged, True)
     finally:
         newest.unpersist()
 
@@ -73,7 +98,7 @@ def upsert_batches(store: str, schema: StructType, key: str, order_col: str,
                    fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function merging each micro-batch into ``store``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch, store, schema, key, order_col, partition_cols, staging_root, fmt)
+        merge_into(batch, store, schema, key, order_col, partition_cols, staging_root, fmt, batch_id)
     return handle
 
 
