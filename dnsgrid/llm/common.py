@@ -18,6 +18,8 @@ from dnsgrid.sources.tables import read_table
 # Rows handed to vectorised code at once; bounds its arrays when a batch holds many long texts.
 SLICE_ROWS = 256
 SLICE_CHARS = 4_000_000
+# Buckets of up to so many members have all their pairs tested in the first round.
+SMALL_BUCKET = 16
 
 
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -105,34 +107,36 @@ def _jumped(pointers: DataFrame) -> DataFrame:
 
 
 def linked_in_buckets(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Connected groups among nodes that share buckets, as rows (node, root), without forming all pairs of a bucket.
+    """Connected groups among nodes that share buckets, as rows (node, root).
 
-    ``buckets`` has rows (key, node) of integers. A round picks random leaders in each bucket, one in the first round and
-    four times as many in every later one, and pairs them with the members that are not yet in their group. ``confirm``
-    gets the new pairs (a, b), a < b, and returns those that are true links. A bucket whose members have all met in one
-    group is finished. The search ends when a round has no new pairs or, after the first, finds no link.
+    ``buckets`` has rows (key, node) of integers. ``confirm`` gets new pairs (a, b), a < b, and returns those that are true
+    links. Small buckets have all their pairs tested at once. In larger ones a round pairs random leaders, one in the first
+    round and four times as many in every later one, with the members that are not yet in their group, so that a group of
+    copies comes together without forming all its pairs. A bucket is finished when its members have met in one group or
+    every pair between groups has been tested; the size up to which all pairs are tested grows until no bucket is left.
     """
     groups, tested = None, None
     for salt in count():
+        sizes = write_and_read(buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+            "key", (F.col("n") <= SMALL_BUCKET * 8 ** salt).alias("small")), "bucket_sizes")
+        if sizes.isEmpty():
+            return connected_groups(buckets.select(F.col("node").alias("a"), F.col("node").alias("b"))) if groups is None else groups
+        buckets = write_and_read(buckets.join(sizes, "key").select("key", "node", "small"), "buckets")
         # Exclusive or with a fixed mask orders the nodes anew in every round and can be undone.
         mask = F.xxhash64(F.lit(salt))
         slot = F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(4 ** salt)).alias("slot")
-        leaders = write_and_read(buckets.groupBy("key", slot).agg(
-            F.min(F.col("node").bitwiseXOR(mask)).alias("lead"), F.max(F.col("node").bitwiseXOR(mask)).alias("last")).where(
-            F.lit(salt > 0) | (F.col("lead") != F.col("last"))).select("key", F.col("lead").bitwiseXOR(mask).alias("lead")), "leaders")
-        rows = buckets.join(leaders, "key").where("node != lead")
+        leaders = buckets.where("not small").groupBy("key", slot).agg(F.min(F.col("node").bitwiseXOR(mask)).alias("lead")).select(
+            "key", F.col("lead").bitwiseXOR(mask).alias("lead")).unionByName(
+            buckets.where("small").select("key", F.col("node").alias("lead")))
+        rows = buckets.join(leaders, "key").where("node < lead or (node > lead and not small)")
         pairs = rows.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
         if groups is not None:
             pairs = _between_groups(pairs, groups).select("a", "b").join(tested, ["a", "b"], "left_anti")
         pairs = write_and_read(pairs, "pairs")
-        if pairs.isEmpty():
-            return connected_groups(pairs) if groups is None else groups
         tested = pairs if tested is None else tested.unionByName(pairs)
         found = write_and_read(confirm(pairs), "confirmed")
-        if salt and found.isEmpty():
-            return groups
         groups = connected_groups(found) if groups is None else _merged(groups, found)
-        buckets = _open_buckets(buckets.join(leaders.select("key").distinct(), "key", "left_semi"), groups)
+        buckets = _open_buckets(buckets.where("not small").select("key", "node"), groups)
 
 
 def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:

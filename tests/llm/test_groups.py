@@ -100,3 +100,9 @@ def test_web_archive_rebuilds_records(spark):
         header, http, body = bytes(record).split(b"\r\n\r\n", 2)
         assert int(header.split(b"Content-Length: ")[1]) == len(http) + 4 + len(body) - 4 and body.endswith(b"\r\n\r\n")
     assert records[1].endswith("<p>é</p>\r\n\r\n".encode()) and b"\r\nX: y" not in records[3]
+
+
+def test_link_search_tests_every_pair_of_a_bucket(spark):
+    buckets = spark.range(600).select(F.lit(1).cast("long").alias("key"), F.col("id").alias("node"))
+    got = common.linked_in_buckets(buckets, lambda pairs: pairs.where("(a = 123 and b = 456) or (a = 7 and b = 599)")).collect()
+    assert dict(got) == {123: 123, 456: 123, 7: 7, 599: 7}
