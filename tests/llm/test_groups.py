@@ -43,7 +43,7 @@ def test_signatures_estimate_similarity():
 
 def test_line_dedup_keeps_first_occurrence(spark):
     rng = random.Random(2)
-    line = " ".join(_words(rng, 900))  # long enough for one more letter to change few SimHash bits
+    line = " ".join(_words(rng, 900))
     rows = [(1, f"Title\n{line}\nsome other line with many words"), (2, f"Title\n{line.upper()}!\nshort line"),
             (3, line + "x"), (4, None), (5, ""), (6, "Some other line, with many words\n\nend")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, nth string")
@@ -106,3 +106,27 @@ def test_link_search_tests_every_pair_of_a_bucket(spark):
     buckets = spark.range(600).select(F.lit(1).cast("long").alias("key"), F.col("id").alias("node"))
     got = common.linked_in_buckets(buckets, lambda pairs: pairs.where("(a = 123 and b = 456) or (a = 7 and b = 599)")).collect()
     assert dict(got) == {123: 123, 456: 123, 7: 7, 599: 7}
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_line_dedup_finds_changed_words(spark):
+    rng = random.Random(8)
+    rows, similar = [], set()
+    for i in range(0, 400, 2):
+        words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 10))) for _ in range(rng.randint(5, 50))]
+        changed = list(words)
+        for at in rng.sample(range(len(words)), rng.randint(1, 2)):
+            changed[at] = "".join(rng.choices("abcdefghij", k=rng.randint(2, 10)))
+        a, b = " ".join(words), " ".join(changed)
+        rows += [(i, a), (i + 1, b)]
+        similar |= {i + 1} if _edits(a, b) <= 0.2 * max(len(a), len(b)) else set()
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert len(similar) > 150 and {r["doc_id"] for r in got.where("n_dropped_lines > 0").collect()} == similar
