@@ -130,3 +130,10 @@ def test_line_dedup_finds_changed_words(spark):
         similar |= {i + 1} if _edits(a, b) <= 0.2 * max(len(a), len(b)) else set()
     got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert len(similar) > 150 and {r["doc_id"] for r in got.where("n_dropped_lines > 0").collect()} == similar
+
+
+def test_line_dedup_of_shifted_long_lines(spark):
+    rng = random.Random(9)
+    long = " ".join(_words(rng, 470))
+    docs = spark.createDataFrame([(1, long), (2, " ".join(_words(rng, 9)) + " " + long)], "doc_id long, text string")
+    assert [r["doc_id"] for r in line_dedup.drop_repeated_lines(docs).where("n_dropped_lines > 0").collect()] == [2]
