@@ -48,7 +48,7 @@ def test_line_dedup_keeps_first_occurrence(spark):
             (3, line + "x"), (4, None), (5, ""), (6, "Some other line, with many words\n\nend")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, nth string")
     got = {r["doc_id"]: (r["text"], r["n_dropped_lines"]) for r in line_dedup.drop_repeated_lines(docs).collect()}
-    assert got == {1: (rows[0][1], 0), 2: ("Title\nshort line", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("\nend", 1)}
+    assert got == {1: (rows[0][1], 0), 2: ("short line", 2), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("\nend", 1)}
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -137,3 +137,12 @@ def test_line_dedup_of_shifted_long_lines(spark):
     long = " ".join(_words(rng, 470))
     docs = spark.createDataFrame([(1, long), (2, " ".join(_words(rng, 9)) + " " + long)], "doc_id long, text string")
     assert [r["doc_id"] for r in line_dedup.drop_repeated_lines(docs).where("n_dropped_lines > 0").collect()] == [2]
+
+
+def test_line_dedup_of_unspaced_and_short_lines(spark):
+    rng = random.Random(9)
+    unspaced = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(60))
+    rows = [(3, unspaced), (4, unspaced), (5, unspaced[:30] + "x" + unspaced[31:]),
+            (6, "All rights reserved."), (7, "all rights reserved"), (8, "---"), (9, "---")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"] for r in got.where("n_dropped_lines > 0").collect()} == {4, 5, 7}
