@@ -1,8 +1,8 @@
 """License notices in documents, found by how much each known notice helps to compress a passage.
 
 Passages around license vocabulary are compressed with Zstandard, once plainly and once with each known notice as a raw
-dictionary. Notices are ranked by the bytes they save, in relation to what the notice itself takes, and the first one
-whose wording the passage really has, word by word, is reported.
+dictionary. Of the notices whose wording the passage really has around such a word, the one with the fewest differences is
+reported, and among equals the one that saves most bytes in relation to what the notice itself takes.
 """
 
 from __future__ import annotations
@@ -46,8 +46,6 @@ _WORD = re.compile(r"\w+")
 _BEFORE, _AFTER = 60, 250
 # Share of a notice's words that may be missing or in between; words with a digit must all be there.
 MOST_DIFFERENT = 0.05
-# The notices that save most are compared word by word.
-COMPARED = 12
 
 
 @lru_cache(maxsize=1)
@@ -85,17 +83,23 @@ def notices_in(text: str) -> list[tuple[int, int, str, float, list[str], list[st
         begin = max(done, hit.start() - _BEFORE)
         passage = text[begin:hit.end() + _AFTER]
         words = list(_WORD.finditer(passage))
+        lower = [w.group().lower() for w in words]
+        at = next(i for i, w in enumerate(words) if begin + w.end() > hit.start())
         known, alone = _compressors()
-        data = passage.lower().encode()
-        size = len(alone.compress(data))
-        saved = sorted(((size - len(c.compress(data))) / own, i) for i, (_, _, c, own) in enumerate(known))
-        for share, i in saved[:-COMPARED - 1:-1]:
-            name, notice, _, _ = known[i]
-            missing, added, first, last = wording_differences(notice, [w.group().lower() for w in words])
-            if len(missing) + len(added) <= MOST_DIFFERENT * len(notice) and not any(re.search(r"\d", w) for w in missing + added):
-                done = begin + words[last - 1].end()
-                found.append((begin + words[first].start(), done, name, float(share), missing, added))
-                break
+        data, size, matches = passage.lower().encode(), None, []
+        for name, notice, compressor, own in known:
+            most = int(MOST_DIFFERENT * len(notice))
+            low = max(0, at - len(notice) - most)
+            missing, added, first, last = wording_differences(notice, lower[low:at + len(notice) + most])
+            if (first + low <= at < last + low and len(missing) + len(added) <= most
+                    and not any(re.search(r"\d", w) for w in missing + added)):
+                size = size or len(alone.compress(data))
+                share = (size - len(compressor.compress(data))) / own
+                matches.append((len(missing) + len(added), -share, name, first + low, last + low, missing, added))
+        if matches:
+            _, share, name, first, last, missing, added = min(matches)
+            done = begin + words[last - 1].end()
+            found.append((begin + words[first].start(), done, name, float(-share), missing, added))
     return found
 
 

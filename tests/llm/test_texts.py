@@ -101,3 +101,10 @@ def test_license_notices():
     assert [f[2] for f in found] == ["Apache-2.0", "all-rights-reserved"]
     assert text[found[0][0]:found[0][1]] == "Licensed under the Apache  License, Version 2.0"
     assert not license_notices.notices_in("Licensed under the Apache License, Version 7.5")
+
+
+def test_every_license_notice_of_a_passage():
+    text = "licensed under the MIT License. The data files are licensed under the Apache License, Version 2.0"
+    assert [f[2] for f in license_notices.notices_in(text)] == ["MIT", "Apache-2.0"]
+    bsd = "Copyright (c) A. All rights reserved.\n\n" + next(n for name, n in license_notices.NOTICES if name == "BSD")
+    assert [f[2] for f in license_notices.notices_in(bsd)] == ["all-rights-reserved", "BSD"]
