@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from dnsgrid.llm.common import documents, map_rows
 
-# Standard wording of common public licenses: license name and notice.
+_GNU = ("you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, "
+        "either version {} of the License, or (at your option) any later version")
+# Standard wording of common public licenses: license name and notice. Each has a word of _VOCABULARY.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
@@ -32,6 +34,11 @@ NOTICES = (
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    ("GPL-2.0", _GNU.format("General Public License", "2")),
+    ("GPL-3.0", _GNU.format("General Public License", "3")),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", _GNU.format("Affero General Public License", "3")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
@@ -43,7 +50,8 @@ NOTICES = (
 )
 _VOCABULARY = re.compile(r"licen[sc]|rights\s+reserved|permission\s+is|redistribution\s+and|public\s+domain", re.IGNORECASE)
 _WORD = re.compile(r"\w+")
-_BEFORE, _AFTER = 60, 250
+# A notice reaches at most so far from any of its words, with room for line ends, comment signs and added words.
+_REACH = 3 * max(len(notice) for _, notice in NOTICES) // 2
 # Share of a notice's words that may be missing or in between; words with a digit must all be there.
 MOST_DIFFERENT = 0.05
 
@@ -80,8 +88,8 @@ def notices_in(text: str) -> list[tuple[int, int, str, float, list[str], list[st
     for hit in _VOCABULARY.finditer(text):
         if hit.start() < done:
             continue
-        begin = max(done, hit.start() - _BEFORE)
-        passage = text[begin:hit.end() + _AFTER]
+        begin = max(done, hit.start() - _REACH)
+        passage = text[begin:hit.end() + _REACH]
         words = list(_WORD.finditer(passage))
         lower = [w.group().lower() for w in words]
         at = next(i for i, w in enumerate(words) if begin + w.end() > hit.start())

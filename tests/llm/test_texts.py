@@ -108,3 +108,10 @@ def test_every_license_notice_of_a_passage():
     assert [f[2] for f in license_notices.notices_in(text)] == ["MIT", "Apache-2.0"]
     bsd = "Copyright (c) A. All rights reserved.\n\n" + next(n for name, n in license_notices.NOTICES if name == "BSD")
     assert [f[2] for f in license_notices.notices_in(bsd)] == ["all-rights-reserved", "BSD"]
+
+
+def test_each_known_license_notice_is_found():
+    for name, notice in license_notices.NOTICES:
+        for before, after in (("", ""), ("some other words " * 60, " and more of them" * 60)):
+            found = license_notices.notices_in(before + notice + after)
+            assert [(f[2], f[0]) for f in found] == [(name, len(before))], notice
