@@ -50,30 +50,31 @@ def name_fields(fields) -> list[Column]:
     return [F.get(arr, i).alias(name) for i, name in enumerate(BASE_FIELDS)]
 
 
-def json_object_member(col, member: str) -> tuple[Column, Column]:
-    """Whether ``col`` is exactly one JSON object, and that object's ``member`` when it is a string.
+def json_document(col) -> Column:
+    """``col`` parsed as JSON, for ``json_object_member``.
 
-    The parser ignores what follows a value, so the text is parsed inside an
-    object of our own that goes on after it.
+    The parser ignores what follows a value, so the text is parsed as the first item of a list that ends with the
+    text's own hash: anything after the value puts something else in second place or breaks the list. Objects that name
+    a member twice are ambiguous and count as malformed.
     """
-    parsed = F.try_parse_json(F.concat(F.lit('{"text":'), _c(col), F.lit(',"text ends":1}')))
-    member_value = F.variant_get(parsed, f"$.text.{member}", "variant")
-    is_whole = F.variant_get(parsed, "$['text ends']", "int") == 1
-    is_object = F.schema_of_variant(F.variant_get(parsed, "$.text", "variant")).startswith("OBJECT")
-    is_string = F.schema_of_variant(member_value) == "STRING"
-    return (F.coalesce(is_whole & is_object, F.lit(False)),
-            F.when(is_string, F.variant_get(parsed, f"$.text.{member}", "string")))
+    text, mark = _c(col), F.xxhash64(_c(col))
+    return F.struct(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))).alias("list"),
+                    mark.alias("mark"))
 
 
-def json_string_member(col, member: str) -> Column:
-    """The member's text when ``col`` is a JSON object whose member is a string.
+def json_object_member(document, member: str) -> tuple[Column, Column]:
+    """Whether a ``json_document`` is exactly one JSON object, and that object's ``member`` when it is a string.
 
-    Malformed JSON, text after the object, a missing or null member, and
-    non-string members all give null, so bad envelopes are dropped instead of
-    stopping the job.
+    Malformed JSON, text after the object, a missing or null member, and non-string members all give null, so bad
+    envelopes are dropped instead of stopping the job.
     """
-    is_object, text = json_object_member(col, member)
-    return F.when(is_object, text)
+    items, mark = _c(document)["list"], _c(document)["mark"]
+    is_whole = F.try_variant_get(items, "$[1]", "long") == mark
+    is_object = F.schema_of_variant(F.try_variant_get(items, "$[0]", "variant")).startswith("OBJECT")
+    is_one = F.coalesce(is_whole & is_object, F.lit(False))
+    value = F.try_variant_get(items, f"$[0].{member}", "variant")
+    is_string = F.schema_of_variant(value) == "STRING"
+    return is_one, F.when(is_one & is_string, F.try_variant_get(value, "$", "string"))
 
 
 def date_part_columns(time_col="time") -> list[Column]:

@@ -129,10 +129,13 @@ def lookup_address(df: DataFrame, ip_col: str, index: RangeIndex,
     names = names or index.attributes
     renamed = [F.col(a).alias(n) for a, n in zip(index.attributes, names)]
     ip_name, bucket_name = f"_ip_{ip_col}", f"_bk_{ip_col}"
-    # Keys are never null (-1 matches no interval): the optimizer then infers
+    # Keys are never null (negative ones match no interval): the optimizer then infers
     # no null-check filters from the join keys, which it would push below
     # this projection with the address parsing copied into them.
-    keyed = df.withColumn(ip_name, F.coalesce(ipv4_to_long(ip_col), F.lit(-1).cast("long"))).withColumn(
+    no_match = F.lit(-1).cast("long")
+    if not index.broadcastable:  # rows without an IPv4 address are shuffled too, so they get many keys, not one
+        no_match = F.shiftleft(-1 - F.pmod(F.xxhash64(*df.columns), F.lit(1 << 16)), index.bucket_bits)
+    keyed = df.withColumn(ip_name, F.coalesce(ipv4_to_long(ip_col), no_match)).withColumn(
         bucket_name, F.shiftright(F.col(ip_name), index.bucket_bits))
     idx = index.rows.select("_rb", "_rs", "_re", *renamed)
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dnsgrid.operators.records import filter_day
 from dnsgrid.schemas import DATE_PARTS
-from dnsgrid.sinks.batch import replace_partitions
+from dnsgrid.sinks.batch import empty_partition, replace_partitions
 
 
 def compact_day(source: DataFrame, target_path: str, year: str, month: str, day: str,
@@ -21,8 +22,17 @@ def compact_day(source: DataFrame, target_path: str, year: str, month: str, day:
     """
     rows = filter_day(source, year, month, day)
     if rows.isEmpty():  # without rows, replacing partitions would find none to replace
-        rows.drop(*DATE_PARTS).coalesce(1).write.format(fmt).mode("overwrite").save(
-            f"{target_path}/year={year}/month={month}/day={day}")
+        empty_partition(source.sparkSession, target_path, source.schema, dict(zip(DATE_PARTS, (year, month, day))), fmt)
     else:
         replace_partitions(rows.repartition(files), target_path, fmt=fmt)
     return rows
+
+
+def in_partitions(table: DataFrame, values: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of a partitioned table in the partitions that occur in ``values``.
+
+    The condition on the length makes the small side selective in Spark's eyes, which then skips the other partitions.
+    ``values`` is broadcast: it holds one row per partition.
+    """
+    wanted = values.select(*columns).where(F.length(F.col(columns[0]).cast("string")) >= 0).distinct()
+    return table.join(F.broadcast(wanted), columns, "left_semi")

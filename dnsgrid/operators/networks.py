@@ -78,8 +78,8 @@ def _length_array(values: list[int]):
 
 
 def _best_block(candidates: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Per key, the candidate with the longest prefix, ties to the smallest block_id."""
-    best = F.max_by(F.struct(*columns), F.struct(F.col("prefix"), -F.col("block_id")))
+    """Per key, the candidate with the longest prefix, ties to the smallest block_id; nulls without a candidate."""
+    best = F.max_by(F.struct(*columns), F.when(F.col("block_id").isNotNull(), F.struct(F.col("prefix"), -F.col("block_id"))))
     return candidates.groupBy(key).agg(best.alias("_b")).select(key, *[F.col("_b." + c).alias(c) for c in columns])
 
 
@@ -93,15 +93,14 @@ def enrich_cidr_geo(clients: DataFrame, blocks: DataFrame, ip_col: str = "client
                     .where(A.is_dotted_quad("client_ip"))
                     .withColumn("_a", A.ipv4_to_long("client_ip")))
     lengths, small = _prefix_lengths(ranges, broadcast_rows)
-    probes = (addrs.withColumn("prefix", F.explode(_length_array(lengths.get(4, []))))
+    probes = (addrs.withColumn("prefix", F.explode_outer(_length_array(lengths.get(4, []))))
                    .withColumn("_net", F.col("_a").bitwiseAND(A.prefix_mask(F.col("prefix")))))
-    idx = ranges.select("prefix", F.col("start_num").alias("_net"), "end_num", "block_id", "cidr", *GEO_FIELDS)
+    idx = ranges.select(F.col("prefix").alias("_bp"), F.col("start_num").alias("_bs"), "end_num", "block_id", "cidr", *GEO_FIELDS)
     idx = F.broadcast(idx) if small else idx
-    hits = (probes.join(idx, ["prefix", "_net"], "inner")
-                  .where(((F.col("_a") > F.col("_net")) & (F.col("_a") < F.col("end_num")))
-                         | F.lit(not hosts_only)))
-    best = _best_block(hits, "client_ip", ["block_id", "cidr", *GEO_FIELDS])
-    return addrs.select("client_ip").join(best, "client_ip", "left")
+    inside = ((F.col("_a") > F.col("_bs")) & (F.col("_a") < F.col("end_num"))) | F.lit(not hosts_only)
+    # A left join keeps addresses without a block, so that the log is read once.
+    hits = probes.join(idx, (F.col("prefix") == F.col("_bp")) & (F.col("_net") == F.col("_bs")) & inside, "left")
+    return _best_block(hits, "client_ip", ["block_id", "cidr", *GEO_FIELDS])
 
 
 def with_address_parts(df: DataFrame, col: str) -> DataFrame:

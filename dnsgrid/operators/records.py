@@ -6,7 +6,7 @@ a streaming DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dnsgrid.functions import records as R
@@ -27,6 +27,17 @@ def _fields_rows(df: DataFrame, fields, keep: list[str] | None) -> DataFrame:
               .select(*carried, *R.name_fields("_fields")))
 
 
+def _with_json(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` and ``_json``, the parsed text. As a generator's output it is parsed once per row, however
+    many expressions read it."""
+    return df.select(*keep, F.explode(F.array(R.json_document(text))).alias("_json"))
+
+
+def _message() -> Column:
+    """The record text of a message parsed by ``_with_json``."""
+    return R.json_object_member("_json", "message")[1]
+
+
 def parse_json_log(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """JSON envelopes to nine named fields.
 
@@ -35,8 +46,7 @@ def parse_json_log(df: DataFrame, value_col: str = "value", keep: list[str] | No
     commas are removed.  Everything else is dropped; the job goes on.
     ``keep`` names input columns carried along (such as the message offset).
     """
-    text = F.col(value_col).cast("string")
-    return _fields_rows(df, R.nine_fields(R.json_string_member(text, "message"), ","), keep)
+    return _fields_rows(_with_json(df, F.col(value_col).cast("string"), keep or []), R.nine_fields(_message(), ","), keep)
 
 
 def parse_delimited_log(df: DataFrame, sep: str = "|", value_col: str = "value",
@@ -47,10 +57,16 @@ def parse_delimited_log(df: DataFrame, sep: str = "|", value_col: str = "value",
 
 def parse_topics(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Records of both message topics in one scan, each parsed by the rules of its topic."""
-    text = F.col("value").cast("string")
-    fields = F.when(F.col("topic") == JSON_TOPIC, R.nine_fields(R.json_string_member(text, "message"), ",")).when(
-        F.col("topic") == PIPE_TOPIC, R.nine_fields(text, "|"))
-    return _fields_rows(df, fields, keep)
+    carried = list(dict.fromkeys(["topic", "value", *(keep or [])]))
+    parsed = _with_json(df, _json_text(), carried)
+    fields = F.when(F.col("topic") == JSON_TOPIC, R.nine_fields(_message(), ",")).when(
+        F.col("topic") == PIPE_TOPIC, R.nine_fields(F.col("value").cast("string"), "|"))
+    return _fields_rows(parsed, fields, keep)
+
+
+def _json_text() -> Column:
+    """The text of a message of the JSON topic; null for other topics, which are then not parsed as JSON."""
+    return F.when(F.col("topic") == JSON_TOPIC, F.col("value").cast("string"))
 
 
 def rejected_messages(df: DataFrame) -> DataFrame:
@@ -61,7 +77,7 @@ def rejected_messages(df: DataFrame) -> DataFrame:
     fields), ``time`` (too short to hold a day) or ``topic`` (unknown topic).
     """
     text = F.col("value").cast("string")
-    is_object, message = R.json_object_member(text, "message")
+    is_object, message = R.json_object_member("_json", "message")
     fields = R.nine_fields(message, ",")
     of_json = (F.when(~is_object, "json").when(message.isNull(), "message").when(fields.isNull(), "fields")
                 .when(F.length(F.get(fields, 2)) < 8, "time"))
@@ -70,7 +86,7 @@ def rejected_messages(df: DataFrame) -> DataFrame:
                .otherwise(F.lit("topic")))
     # As in _fields_rows, the generator keeps the filter from repeating the parsing.
     found = F.explode(F.filter(F.array(reason), lambda r: r.isNotNull())).alias("reason")
-    return df.select("msg_offset", "topic", found, "value")
+    return _with_json(df, _json_text(), ["msg_offset", "topic", "value"]).select("msg_offset", "topic", found, "value")
 
 
 def filter_dated(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dnsgrid.functions.records import event_time, hour_of_day, strip_whitespace
 from dnsgrid.operators.records import filter_day, filter_unresolved
-from dnsgrid.schemas import GEO_FIELDS, ODS_COLUMNS
+from dnsgrid.schemas import DATE_PARTS, GEO_FIELDS, ODS_COLUMNS
 
 # Watch lists larger than this are joined with a shuffle instead of broadcast.
 LIST_BROADCAST_ROWS = 1_000_000
@@ -244,3 +244,38 @@ def message_lag_profile(records: DataFrame) -> DataFrame:
     for name, lower in reversed(LAG_CLASSES):
         label = label.when(F.lit(True) if lower is None else lag >= lower, F.lit(name))
     return count_by(timed.select("topic", label.alias("lag_class")), ["topic", "lag_class"])
+
+
+def daily_top(df: DataFrame, report: str, keys: list[str], n: int) -> DataFrame:
+    """The n key combinations with the most rows of each day, as rows (day, report, rk, item, cnt).
+
+    Ranks have no gaps or ties: equal counts go by the keys, nulls last.
+    """
+    place = F.row_number().over(Window.partitionBy(*DATE_PARTS).orderBy(F.col("cnt").desc(), *_asc(keys)))
+    ranked = count_by(df, [*DATE_PARTS, *keys]).withColumn("rk", place).where(F.col("rk") <= n)
+    return ranked.select(*DATE_PARTS, F.lit(report).alias("report"), F.col("rk").cast("long").alias("rk"),
+                         F.array(*keys).alias("item"), "cnt")
+
+
+# Domains that a summary keeps apart; with so many, a count is off by at most about 0.02% of all rows summarised.
+TRACKED_DOMAINS = 10_000
+
+
+def domain_summaries(detail: DataFrame) -> DataFrame:
+    """A summary of the most requested domains per (country, log_date); rows without a domain or a valid date are left out."""
+    whole = F.concat("year", "month", "day", F.lit("000000"))
+    dated = detail.where("domain is not null").select("country", "domain", event_time(whole).cast("date").alias("log_date"))
+    return dated.where("log_date is not null").groupBy("country", "log_date").agg(
+        F.expr(f"approx_top_k_accumulate(domain, {TRACKED_DOMAINS})").alias("domains"))
+
+
+def top_domains_in_spans(summaries: DataFrame, n: int = 20, days: int = 7) -> DataFrame:
+    """The n most requested domains per country in the ``days`` days up to each date that has rows."""
+    dates = summaries.select("log_date").distinct()
+    reached = F.explode(F.sequence("log_date", F.date_add("log_date", days - 1))).alias("log_date")
+    spans = summaries.select("country", "domains", reached).join(dates, "log_date", "left_semi").groupBy("log_date", "country").agg(
+        F.expr(f"approx_top_k_combine(domains, {TRACKED_DOMAINS})").alias("domains"))
+    listed = spans.select("log_date", "country", F.expr(f"inline(approx_top_k_estimate(domains, {TRACKED_DOMAINS}))"))
+    place = F.row_number().over(Window.partitionBy("log_date", "country").orderBy(F.col("count").desc(), F.col("item")))
+    return listed.withColumn("rk", place).where(F.col("rk") <= n).select(
+        "log_date", "country", F.col("item").alias("domain"), F.col("count").alias("cnt"), F.col("rk").cast("long").alias("rk"))

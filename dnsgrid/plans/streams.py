@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dnsgrid.operators.geo import enrich_client_geo
 from dnsgrid.operators.records import parse_json_log, with_record_id
 from dnsgrid.plans import common
-from dnsgrid.schemas import (BASE_FIELDS, DWD_SCHEMA, KEYED_DOC_COLUMNS, KEYED_ODS_COLUMNS,
+from dnsgrid.schemas import (BASE_FIELDS, DATE_PARTS, DWD_SCHEMA, KEYED_DOC_COLUMNS, KEYED_ODS_COLUMNS,
                              KEYED_ODS_SCHEMA, ODS_SCHEMA, BASE_SCHEMA)
 from dnsgrid.sources.tables import read_partitioned, read_stored
 from dnsgrid.streaming import ingest, sinks, upsert, windows
@@ -79,12 +79,25 @@ def ingest_keyed_ods(spark: SparkSession, data_dir: str, out: str | None = None,
     return read_partitioned(spark, table, KEYED_ODS_SCHEMA)
 
 
+def ingest_without_redeliveries(spark: SparkSession, data_dir: str, bound: str = "1 hour", out: str | None = None,
+                                checkpoint: str | None = None, source: DataFrame | None = None) -> DataFrame:
+    """ODS ingest without the messages that the broker delivers again within ``bound``.
+
+    Messages are copies when all their bytes are equal; a digest of each is remembered until no copy can come within
+    the bound any more. Messages are read in the order of receipt.
+    """
+    table, ckpt = _dirs(spark, "ingest_once", out, checkpoint)
+    src = source if source is not None else messages(spark, data_dir)
+    rows = ingest.ods_records(src, keep=["value", "kafka_ts"]).withColumn("value", F.unhex(F.sha2("value", 256)))
+    once = rows.withWatermark("kafka_ts", bound).dropDuplicatesWithinWatermark(["value"]).drop("value", "kafka_ts")
+    run_to_end(ingest.start_table_append(once, table, ckpt))
+    return read_partitioned(spark, table, ODS_SCHEMA)
+
+
 def document_rows(src: DataFrame) -> DataFrame:
-    """Keyed documents (no time check) with their offset and a day-of-id partition key."""
-    parsed = parse_json_log(ingest.json_topic(src), keep=["msg_offset"])
-    docs = with_record_id(parsed)
-    return docs.select("msg_offset", *KEYED_DOC_COLUMNS,
-                       F.concat(F.lit("d"), F.substring("time", 1, 8)).alias("id_day"))
+    """Keyed documents (no time check) with their offset and a partition key that follows from the id."""
+    docs = with_record_id(parse_json_log(ingest.json_topic(src), keep=["msg_offset"]))
+    return docs.select("msg_offset", *KEYED_DOC_COLUMNS, upsert.day_of_id().alias("id_day"))
 
 
 def stream_upsert_documents(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -93,16 +106,16 @@ def stream_upsert_documents(spark: SparkSession, data_dir: str, out: str | None
     store, ckpt = _dirs(spark, "documents", out, checkpoint)
     src = source if source is not None else messages(spark, data_dir)
     run_to_end(upsert.start_upsert(document_rows(src), store, "id", "msg_offset", ["id_day"], ckpt))
-    return read_stored(spark, store, ", ".join(f"{c} string" for c in KEYED_DOC_COLUMNS))
+    return read_stored(spark, store, ", ".join(f"{c} string" for c in KEYED_DOC_COLUMNS)).select(*KEYED_DOC_COLUMNS)
 
 
 def upsert_keyed_ods(spark: SparkSession, data_dir: str, out: str | None = None,
                      checkpoint: str | None = None, source: DataFrame | None = None) -> DataFrame:
-    """Merge keyed ODS rows by record id into the day-partitioned keyed table."""
+    """Merge keyed ODS rows by record id into the keyed table, partitioned by the day of the id and by year, month, day."""
     store, ckpt = _dirs(spark, "keyed_ods_upsert", out, checkpoint)
     src = source if source is not None else messages(spark, data_dir)
-    rows = ingest.keyed_ods_records(src, keep=["msg_offset"])
-    run_to_end(upsert.start_upsert(rows, store, "id", "msg_offset", ["year", "month", "day"], ckpt))
+    rows = ingest.keyed_ods_records(src, keep=["msg_offset"]).withColumn("id_day", upsert.day_of_id())
+    run_to_end(upsert.start_upsert(rows, store, "id", "msg_offset", ["id_day", *DATE_PARTS], ckpt))
     return read_stored(spark, store, KEYED_ODS_SCHEMA).select(*KEYED_ODS_COLUMNS)
 
 
@@ -192,7 +205,7 @@ def window_top_clients(spark: SparkSession, data_dir: str, out: str | None = Non
     logged = sinks.read_batch_log(spark, log, top.schema)
     last = logged.agg(F.max(sinks.BATCH_COL).alias("_last"))
     return (logged.join(F.broadcast(last), logged[sinks.BATCH_COL] == last["_last"])
-                  .select("window_start", "window_end", "client_ip", "cnt"))
+                  .select("window_start", "window_end", "client_ip", "cnt").orderBy(*windows.busiest_first()))
 
 
 def watermarked_window_counts(spark: SparkSession, data_dir: str, out: str | None = None,

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dnsgrid.schemas import DATE_PARTS
 
@@ -30,6 +31,15 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str] | Non
        .partitionBy(*(partition_cols or DATE_PARTS)).save(path))
 
 
+def empty_partition(spark: SparkSession, path: str, schema: StructType, values: dict[str, str | None],
+                    fmt: str = "parquet") -> None:
+    """Leave one partition of a table without rows; replacing partitions reaches only those that get rows."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    folder = "/".join(names.getPartitionPathString(name, value) for name, value in values.items())
+    rows = spark.createDataFrame([], StructType([f for f in schema.fields if f.name not in values]))
+    rows.coalesce(1).write.format(fmt).mode("overwrite").save(f"{path.rstrip('/')}/{folder}")
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
     """Headerless (by default) CSV files; fails if ``path`` exists."""
     df.write.mode(mode).options(header=str(header).lower(), lineSep="\n", **CSV_OPTIONS).csv(path)
@@ -66,3 +76,18 @@ def save_partitioned_table(df: DataFrame, table: str, partition_cols: list[str]
                            fmt: str = "parquet", mode: str = "append") -> None:
     """Append to (or create) a day-partitioned catalog table."""
     (df.write.format(fmt).mode(mode).partitionBy(*(partition_cols or DATE_PARTS)).saveAsTable(table))
+
+
+def create_table(spark: SparkSession, table: str, path: str, schema: StructType | str) -> str:
+    """A day-partitioned catalog table over the folder ``path``, made when it does not exist; returns its name."""
+    columns = schema if isinstance(schema, str) else ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+              f"PARTITIONED BY ({', '.join(DATE_PARTS)}) LOCATION '{path}'")
+    return table
+
+
+def replace_table_partitions(df: DataFrame, table: str, path: str) -> None:
+    """Replace the days of ``df`` in a table of ``create_table``, each day in few files."""
+    replace_partitions(df.hint("rebalance", *DATE_PARTS), path)
+    df.sparkSession.catalog.recoverPartitions(table)  # makes the catalog aware of new days
+    df.sparkSession.catalog.refreshTable(table)

@@ -13,11 +13,13 @@ between the two would lose stored rows, so the merged copy is named after its
 micro-batch: the restarted query replays that batch, finds the finished copy
 and puts it in place again instead of merging with what is left.
 
-Replaying a micro-batch (after a restart, or replaying the whole topic)
-recomputes the same latest versions, so the store does not change.  Keys must
-never move between partitions (the record id contains the event time, so its
-day partition is fixed).  The version column is kept in the store so later
-batches compare against it.
+The first partition column must follow from the key alone (see ``day_of_id``),
+so all versions of a key meet in it.  Further partition columns may differ
+between versions: the older row then leaves its place, and a partition that
+held nothing else is emptied.  Replaying a micro-batch (after a restart, or
+replaying the whole topic) recomputes the same latest versions, so the store
+does not change.  The version column is kept in the store so later batches
+compare against it.
 """
 
 from __future__ import annotations
@@ -25,12 +27,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dnsgrid.sinks.batch import replace_partitions
+from dnsgrid.operators.layout import in_partitions
+from dnsgrid.sinks.batch import empty_partition, replace_partitions
 
 
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -58,6 +61,28 @@ def _finished_copy(spark: SparkSession, staging_root: str, batch_id: int) -> str
     return found[0].getPath().getParent().toString() if found else None
 
 
+def day_of_id(id_col: str = "id") -> Column:
+    """The day named by the last 14 characters of a record id, or one of 16 groups when they are no time.
+
+    A record id ends with the event time, but times of other lengths can give two records of different days the same
+    id. This value follows from the id alone, so such records share it.
+    """
+    tail = F.right(F.col(id_col), F.lit(14))
+    other = F.concat(F.lit("other"), F.pmod(F.xxhash64(id_col), F.lit(16)).cast("string"))
+    return F.when(tail.rlike(r"^(19|20)[0-9]{2}(0[1-9]|1[0-2])(0[1-9]|[12][0-9]|3[01])[0-9]{6}\z"), F.left(tail, F.lit(8))).otherwise(other)
+
+
+def _put_in_place(staging: str, store: str, schema: StructType, partition_cols: list[str], fmt: str, spark: SparkSession) -> None:
+    """Replace the touched partitions of the store by the merged copy; empty those whose last row has moved away."""
+    read = lambda path: spark.read.schema(schema).format(fmt).load(path)
+    merged = read(staging)
+    replace_partitions(merged, store, partition_cols, fmt)
+    if len(partition_cols) > 1:
+        places = lambda df: df.select(*partition_cols).distinct()
+        for left in places(in_partitions(read(store), merged, partition_cols[:1])).exceptAll(places(merged)).collect():
+            empty_partition(spark, store, schema, left.asDict(), fmt)
+
+
 def merge_into(batch: DataFrame, store: str, schema: StructType, key: str, order_col: str,
                partition_cols: list[str], staging_root: str, fmt: str = "parquet", batch_id: int = 0) -> None:
     """Merge one batch into ``store`` (see the module description).
@@ -67,26 +92,19 @@ def merge_into(batch: DataFrame, store: str, schema: StructType, key: str, order
     spark = batch.sparkSession
     finished = _finished_copy(spark, staging_root, batch_id)
     if finished:
-        replace_partitions(spark.read.schema(schema).format(fmt).load(finished), store, partition_cols, fmt)
+        _put_in_place(finished, store, schema, partition_cols, fmt, spark)
         return
     newest = latest_per_key(batch.select(*schema.fieldNames()), key, order_col).cache()
     try:
-        touched = [tuple(r) for r in newest.select(*partition_cols).distinct().collect()]
-        if not touched:
+        if newest.isEmpty():
             return
         merged = newest
         if _store_exists(spark, store):
-            cond = F.lit(False)
-            for values in touched:
-                match = F.lit(True)
-                for col, value in zip(partition_cols, values):
-                    match = match & (F.col(col).eqNullSafe(F.lit(value)))
-                cond = cond | match
-            stored = spark.read.schema(schema).format(fmt).load(store).where(cond)
+            stored = in_partitions(spark.read.schema(schema).format(fmt).load(store), newest, partition_cols[:1])
             merged = latest_per_key(stored.select(*schema.fieldNames()).unionByName(newest), key, order_col)
         staging = f"{staging_root.rstrip('/')}/batch-{batch_id}-{uuid.uuid4().hex}"
         merged.write.format(fmt).mode("errorifexists").save(staging)
-        replace_partitions(spark.read.schema(schema).format(fmt).load(staging), store, partition_cols, fmt)
+        _put_in_place(staging, store, schema, partition_cols, fmt, spark)
         staged, fs = _file_system(spark, staging)
         fs.delete(staged, True)
     finally:

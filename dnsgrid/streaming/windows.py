@@ -6,7 +6,7 @@ Events are counted per (window, client) in 2-minute windows starting every
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dnsgrid.operators.records import filter_domain_suffix, parse_delimited_log, with_event_time
@@ -46,6 +46,11 @@ def window_counts(events: DataFrame, size: str = WINDOW, slide: str = SLIDE,
                           "client_ip", "cnt")
 
 
+def busiest_first() -> list[Column]:
+    """Order of reported windows; ties go to the earlier window, then to the smaller address."""
+    return [F.col("cnt").desc(), F.col("window_start").asc(), F.col("client_ip").asc()]
+
+
 def top_windows(counts: DataFrame, n: int = 10) -> DataFrame:
     """The n (window, client) rows with the most events over all windows."""
-    return counts.orderBy(F.col("cnt").desc(), F.col("window_start").asc(), F.col("client_ip").asc()).limit(n)
+    return counts.orderBy(*busiest_first()).limit(n)

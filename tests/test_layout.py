@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
+from dnsgrid.operators import layout
 from dnsgrid.plans import reports, warehouse
 from dnsgrid.schemas import DWD_FULL_SCHEMA
 from dnsgrid.sources.tables import read_partitioned
@@ -29,9 +30,13 @@ def test_compaction_replaces_the_day(spark, sf001, workdir):
     assert len(_files(f"{target}/year=2026/month=03/day=02")) == 9
 
 
-def test_compaction_of_odd_partition_values(spark, sf001, workdir):
-    day = warehouse.compact_day(spark, sf001, "abcd", "ef", "gh", files=2, target=f"{workdir}/c")
-    assert day.count() >= 0
+def test_compaction_of_odd_partition_values(spark, workdir):
+    odd = {"year": "a/b", "month": "e:", "day": "%g"}
+    rows = spark.createDataFrame([("1.1.1.1", *odd.values())] * 3, "client_ip string, year string, month string, day string")
+    for source, expected in ((rows, 3), (rows.limit(0), 0)):
+        layout.compact_day(source, f"{workdir}/c", *odd.values(), files=2)
+        stored = spark.read.schema(rows.schema).parquet(f"{workdir}/c")
+        assert stored.count() == expected and {r.year for r in stored.collect()} <= {"a/b"}
 
 
 def test_export_refuses_existing_folder(spark, sf0001, workdir):

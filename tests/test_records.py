@@ -117,10 +117,15 @@ def test_delimited_text_by_position(spark, workdir):
 def test_second_sixty_and_text_after_the_object_are_rejected(spark):
     from pyspark.sql import functions as F
 
-    from dnsgrid.functions.records import event_time, json_string_member
+    from dnsgrid.functions.records import event_time, json_document, json_object_member
     # Made-up envelopes and times.
     rows = spark.createDataFrame([('{"message": "a"}', "20260301120059"), (' {"message": "a"} ', "20260301120060"),
-                                  ('{"message": "a"} junk', "20260301126000"), ('{"message": "a"}{}', None)], "v string, t string")
-    got = rows.select(json_string_member("v", "message").alias("m"), event_time("t").isNotNull().alias("t")).collect()
-    assert [r["m"] for r in got] == ["a", "a", None, None]
-    assert [r["t"] for r in got] == [True, False, False, False]
+                                  ('{"message": "a"} junk', "20260301126000"), ('{"message": "a"}{}', None),
+                                  ('{"message": "a"},"x":{"a":1}', None), ('{"message": "a"},{"b":1}', None), ('{"message": "a"}]', None),
+                                  ('{"message": "a"}],[1', None), ('{"message": "a"},5', None), ('{"message": 5}', None),
+                                  ('{"message": "a", "message": "b"}', None), ('{"x": {"message": "b"}, "message": "a"}', None), ("", None),
+                                  (None, None)], "v string, t string")
+    parsed = rows.select("t", json_document("v").alias("v"))
+    got = parsed.select(json_object_member("v", "message")[1].alias("m"), event_time("t").isNotNull().alias("t")).collect()
+    assert [r["m"] for r in got] == ["a", "a"] + [None] * 9 + ["a", None, None]
+    assert [r["t"] for r in got] == [True] + [False] * 13

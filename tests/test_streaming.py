@@ -9,7 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from dnsgrid.plans import streams
-from dnsgrid.schemas import MESSAGE_SCHEMA, ODS_SCHEMA
+from dnsgrid.schemas import BASE_FIELDS, MESSAGE_SCHEMA, ODS_SCHEMA
 from dnsgrid.sources.tables import read_partitioned
 from dnsgrid.streaming import ingest, sinks, windows
 from dnsgrid.streaming.control import run_to_end, stop_after_batches
@@ -78,6 +78,26 @@ def test_upsert_replay_changes_nothing(spark, workdir):
             ("11.0.0.3c.com2026032", "0")]
 
 
+def test_records_of_two_days_with_one_id_are_stored_once(spark, workdir):
+    # Made-up records: the domains "a.com" and "a.com1" with times of different lengths give the same id.
+    odd, plain = _record("11.0.0.1", "a.com", "120260328090000", "1"), _record("11.0.0.1", "a.com1", "20260328090000", "2")
+    other = _record("11.0.0.2", "b.com", "20260328090000")
+    for name, batches in {"odd_first": [odd, plain], "odd_last": [plain, odd]}.items():
+        src_dir = _write_batches(spark, f"{workdir}/{name}", [[_json(i, r)] for i, r in enumerate([*batches, other])])
+        source = lambda: file_messages(spark, src_dir + "/*", max_files_per_trigger=1)
+        for run in range(2):
+            keyed = streams.upsert_keyed_ods(spark, workdir, out=f"{workdir}/{name}_keyed", checkpoint=f"{workdir}/{name}_k{run}",
+                                             source=source()).collect()
+            docs = streams.stream_upsert_documents(spark, workdir, out=f"{workdir}/{name}_docs", source=source(),
+                                                   checkpoint=f"{workdir}/{name}_d{run}")
+            last = batches[1].split(",")
+            assert sorted((r.id, r.time, r.year + r.month + r.day) for r in keyed) == [
+                ("11.0.0.1a.com120260328090000", last[2], last[2][:8]), ("11.0.0.2b.com20260328090000", "20260328090000", "20260328")]
+            assert docs.columns == ["id", *BASE_FIELDS]
+            assert sorted((r.id, r.rcode) for r in docs.collect()) == [
+                ("11.0.0.1a.com120260328090000", last[4]), ("11.0.0.2b.com20260328090000", "0")]
+
+
 def _pipe(offset, client, time, domain="x.com"):
     return (offset, "dns-pipe", "|".join([client, domain, time, "11.0.0.9", "0", "1", "", "", "192.0.2.1"]))
 
@@ -138,14 +158,13 @@ def test_jdbc_sink_inserts_each_batch(spark, workdir):
     rows = windows.pipe_records(file_messages(spark, src_dir + "/*", max_files_per_trigger=1))
     run_to_end(sinks.start_foreach(rows, fake_jdbc, f"{workdir}/ck"))
     assert sum(n for _, n in calls) == 3
-    handler = sinks.jdbc_batches("jdbc:none://example", "dns_log")
-    assert callable(handler)
 
 
-def test_console_preview_runs(spark, workdir):
+def test_console_preview_reads_every_message(spark, workdir):
     src_dir = _write_batches(spark, f"{workdir}/in", [[_pipe(1, "a", "20260328100000")]])
     rows = windows.pipe_records(file_messages(spark, src_dir + "/*"))
-    run_to_end(sinks.start_console(rows, f"{workdir}/ck", trigger={"availableNow": True}))
+    query = run_to_end(sinks.start_console(rows, f"{workdir}/ck", trigger={"availableNow": True}))
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 1
 
 
 def test_follow_table_picks_up_appends_and_restarts_cleanly(spark, sf0001, workdir):
