@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dnsgrid.operators.geo import write_and_read
@@ -86,9 +86,9 @@ def placed(rows: DataFrame) -> DataFrame:
     sort = [F.col("tree"), F.col("key").asc_nulls_first()]
     inside = write_and_read(rows.select("tree", "key", "digest").repartitionByRange(tasks, *sort).sortWithinPartitions(*sort, "digest")
                             .mapInArrow(number, f"tree string, key {key}, digest binary, copy long, inner long, part int"), "leaves")
-    sizes = inside.groupBy("tree", "part").agg(F.count(F.lit(1)).alias("size"))
-    ahead = sizes.alias("a").join(sizes.alias("b"), "tree").groupBy("tree", "a.part").agg(
-        F.sum(F.when(F.expr("b.part < a.part"), F.col("b.size")).otherwise(0)).alias("ahead"), F.sum("b.size").alias("n"))
+    in_tree = Window.partitionBy("tree")
+    ahead = inside.groupBy("tree", "part").agg(F.count(F.lit(1)).alias("size")).select(
+        "tree", "part", (F.sum("size").over(in_tree.orderBy("part")) - F.col("size")).alias("ahead"), F.sum("size").over(in_tree).alias("n"))
     return inside.join(ahead, ["tree", "part"]).select("tree", "key", "copy", "digest", (F.col("inner") + F.col("ahead")).alias("place"), "n")
 
 
@@ -215,15 +215,14 @@ def check_documents(docs: DataFrame, path: str, builder_levels: int = BUILDER_LE
     same = F.col("tree").eqNullSafe(F.col("t")) & F.col("key").eqNullSafe(F.col("k")) & (F.col("copy") == F.col("c"))
     rows = read("leaves").join(present, same, "left").select("tree", "n", "place", F.col("key").alias("doc_id"), "digest", "seen")
     log, source_log = (spark.read.schema(LOG).parquet(f"{path}/{name}") for name in ("log", "source_log"))
-    root = F.max_by(F.expr("substring(digests, -32)"), "first")
+    root = source_log.agg(F.lower(F.hex(F.max_by(F.expr("substring(digests, -32)"), "first")))).first()[0]
     sources = sibling_paths(read("sources"), source_log, builder_levels).select(
-        F.col("key").alias("tree"), F.col("digest").alias("subroot"), F.col("path").alias("above")).crossJoin(
-        F.broadcast(source_log.agg(root.alias("root"))))  # one row
+        F.col("key").alias("tree"), F.col("digest").alias("subroot"), F.col("path").alias("above"))
     proved = sibling_paths(rows, log, builder_levels).join(sources, "tree").withColumn("path", F.concat("path", "above"))
     folded = F.aggregate("path", text("seen"), lambda digest, step: F.sha2(F.concat(step["before"], digest, step["after"]), 256))
     split = lambda c: F.transform(F.sequence(F.lit(1), F.length(c) - 63, F.lit(64)), lambda i: F.substring(c, i, 64))
     siblings = F.flatten(F.transform("path", lambda step: F.when(F.concat(step["before"], step["after"]) == "", F.array().cast("array<string>"))
                                      .otherwise(split(F.concat(step["before"], step["after"])))))
-    return proved.select("doc_id", text("digest").alias("leaf"), text("subroot").alias("subroot"), text("root").alias("root"),
+    return proved.select("doc_id", text("digest").alias("leaf"), text("subroot").alias("subroot"), F.lit(root).cast("string").alias("root"),
                          siblings.alias("proof"), folded.alias("folded_root")).withColumn(
         "verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
