@@ -23,6 +23,10 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete statement for job ``name`` with fragments spliced in."""
-    text = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
+    return spliced((SQL_DIR / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def spliced(text: str) -> str:
+    """A statement with the fragments that it names."""
     return _PLACEHOLDER.sub(
         lambda m: (SQL_DIR / f"fragment_{m.group(1)}.sql").read_text(encoding="utf-8").strip(), text)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from dnsgrid.operators import networks
 from dnsgrid.operators.geo import enrich_client_geo
-from dnsgrid.operators.layout import compact_day as compact_one_day
+from dnsgrid.operators.history import address_history, locate_at_request_time as locate_requests
+from dnsgrid.operators.layout import LOOKUP_PARTS, compact_day as compact_one_day, lookup_rows, write_for_lookup
 from dnsgrid.operators.records import parse_json_log, to_ods
-from dnsgrid.operators.reports import day_slice, top_domains_in_country
+from dnsgrid.operators.reports import day_slice, listed_addresses, top_domains_in_country
 from dnsgrid.plans import common
 from dnsgrid.plans.reports import DEFAULT_DAY, DEFAULT_MONTH, DEFAULT_YEAR
 from dnsgrid.schemas import DWD_FULL_SCHEMA, DWD_SCHEMA, JSON_TOPIC, ODS_SCHEMA
@@ -106,3 +107,28 @@ def flagship_from_messages(spark: SparkSession, data_dir: str, country: str = "
     messages = read_table(spark, data_dir, "dns_messages", ["topic", "value"])
     dwd = enrich_client_geo(messages_to_ods(messages), common.range_index(spark, data_dir))
     return top_domains_in_country(dwd, country, n)
+
+
+def locate_at_request_time(spark: SparkSession, data_dir: str, changes: DataFrame, out: str | None = None) -> DataFrame:
+    """Every raw row with the client location that was valid when the request was made.
+
+    ``changes`` lists address ranges that got another location, and from when (see ``address_history``). The history of
+    every client address in the log is stored in ``out``.
+    """
+    index, path = common.range_index(spark, data_dir), common.output_dir(spark, out, "address_history")
+    address_history(common.ods(spark, data_dir, ["client_ip"]), index, changes).write.parquet(path)
+    return locate_requests(common.ods(spark, data_dir), spark.read.parquet(path), index.broadcast_rows)
+
+
+def lookup_detail_rows(spark: SparkSession, data_dir: str, clients: list[str] | None = None, domains: list[str] | None = None,
+                       parts: int = LOOKUP_PARTS, out: str | None = None) -> DataFrame:
+    """Store the detail table for lookups by client or domain, then fetch the rows of watched clients from it.
+
+    ``clients`` defaults to the watched ones, ``domains`` to every domain (letter case makes no difference).
+    """
+    path = common.output_dir(spark, out, "detail_lookup")
+    write_for_lookup(common.dwd(spark, data_dir), path, parts)
+    listed = (listed_addresses(read_table(spark, data_dir, "watchlist"), "client") if clients is None
+              else spark.createDataFrame([(c,) for c in clients], "address string"))
+    wanted = None if domains is None else spark.createDataFrame([(d,) for d in domains], "domain string")
+    return lookup_rows(spark, path, DWD_SCHEMA, listed, wanted, parts)

@@ -6,10 +6,11 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from dnsgrid.operators import layout
-from dnsgrid.plans import reports, warehouse
-from dnsgrid.schemas import DWD_FULL_SCHEMA
+from dnsgrid.plans import common, reports, warehouse
+from dnsgrid.schemas import DWD_FULL_SCHEMA, DWD_SCHEMA
 from dnsgrid.sources.tables import read_partitioned
 
 
@@ -111,3 +112,19 @@ def test_command_line_runs_a_job(spark, sf0001, workdir):
     assert {"top_clients", "batch_ods_to_dwd", "ingest_ods"} <= set(jobs())
     assert main(["top_clients", sf0001, "n=3", "--show", "3", "--save", f"{workdir}/top"]) == 0
     assert spark.read.parquet(f"{workdir}/top").count() == 3
+
+
+def test_lookups_skip_files_and_find_every_row(spark, sf0001, workdir):
+    detail = common.dwd(spark, sf0001).persist()
+    layout.write_for_lookup(detail, f"{workdir}/d")
+    stored = {r[0] for r in spark.read.parquet(f"{workdir}/d").select("_metadata.file_path").distinct().collect()}
+    client, domain = detail.where("domain is not null").groupBy("client_ip", "domain").count().orderBy(F.desc("count")).first()[:2]
+    listed = lambda column, value: spark.createDataFrame([(value,), (value,)], f"{column} string")
+    for wanted, same in (({"clients": listed("address", client)}, F.col("client_ip") == client),
+                         ({"domains": listed("domain", domain.upper())}, F.col("domain") == domain)):
+        found = layout.lookup_rows(spark, f"{workdir}/d", DWD_SCHEMA, **wanted)
+        assert sorted(map(str, found.collect())) == sorted(map(str, detail.where(same).collect()))
+        part, value = ("client_part", F.lit(client)) if "clients" in wanted else ("domain_part", F.lit(domain))
+        filters = found._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+        number = spark.range(1).select(layout._part_of(value, layout.LOOKUP_PARTS)).first()[0]
+        assert part in filters and 0 < sum(f"{part}={number}/" in f for f in stored) < len(stored) / 2

@@ -42,6 +42,7 @@ JOBS = [
     (warehouse.cidr_blocks_to_ranges, False),
     (warehouse.subnet_host_ranges, False),
     (warehouse.enrich_cidr_geo, False),
+    (warehouse.lookup_detail_rows, False),
     (warehouse.flagship_from_messages, True),
 ]
 
