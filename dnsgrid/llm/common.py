@@ -1,4 +1,4 @@
-"""Steps shared by the corpus operators: batched Python, link search in buckets, connected groups."""
+"""Steps shared by the corpus operators: batched Python and link search in buckets."""
 
 from __future__ import annotations
 
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsgrid.operators.geo import write_and_read
+from dnsgrid.operators.groups import connected_groups
 from dnsgrid.sources.tables import read_table
 
 # Rows handed to vectorised code at once; bounds its arrays when a batch holds many long texts.
 SLICE_ROWS = 256
 SLICE_CHARS = 4_000_000
-# Buckets of up to so many members have all their pairs tested in the first round.
+# Up to so many members outside its largest group, a bucket has all of them compared at once.
 SMALL_BUCKET = 16
 
 
@@ -68,75 +69,46 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, rows)
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """Connected groups of an undirected link table (a, b), as rows (node, root).
-
-    Every round points each node at the neighbour (or itself) that comes first in a fresh random order, follows the
-    pointers four steps and keeps the links that still join two nodes, so a group shrinks by a constant share per round
-    however long its chains are. ``root`` is the smallest node of the group; nodes without links have no row.
-    """
-    edges = write_and_read(links.where("a != b").select("a", "b").distinct(), "links")
-    steps: list[DataFrame] = []
-    for salt in count():
-        if edges.isEmpty():
-            break
-        ranked = lambda c: F.struct(F.xxhash64(F.col(c), F.lit(salt)).alias("order"), F.col(c).alias("node"))
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        first = both.groupBy("a").agg(F.min(ranked("b")).alias("other")).select(
-            F.col("a").alias("node"), F.least(F.col("other"), ranked("a"))["node"].alias("next"))
-        step = write_and_read(_jumped(_jumped(first)), "group_step")
-        steps.append(step)
-        at = lambda c: step.select(F.col("node").alias(c), F.col("next").alias(f"{c}_next"))
-        edges = write_and_read(edges.join(at("a"), "a").join(at("b"), "b").where("a_next != b_next")
-                               .select(F.least("a_next", "b_next").alias("a"), F.greatest("a_next", "b_next").alias("b"))
-                               .distinct(), "links")
-    if not steps:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    groups = steps[0].select("node", F.col("next").alias("root"))
-    for step in steps[1:]:
-        groups = groups.join(step.select(F.col("node").alias("root"), "next"), "root", "left").select(
-            "node", F.coalesce("next", "root").alias("root"))
-    smallest = groups.groupBy("root").agg(F.min("node").alias("least"))
-    return write_and_read(groups.join(smallest, "root").select("node", F.col("least").alias("root")), "groups")
-
-
-def _jumped(pointers: DataFrame) -> DataFrame:
-    """Pointers (node, next) that go two steps at once."""
-    return pointers.join(pointers.select(F.col("node").alias("next"), F.col("next").alias("after")), "next").select(
-        "node", F.col("after").alias("next"))
-
-
 def linked_in_buckets(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected groups among nodes that share buckets, as rows (node, root).
 
     ``buckets`` has rows (key, node) of integers. ``confirm`` gets new pairs (a, b), a < b, and returns those that are true
-    links. Small buckets have all their pairs tested at once. In larger ones a round pairs random leaders, one in the first
-    round and four times as many in every later one, with the members that are not yet in their group, so that a group of
-    copies comes together without forming all its pairs. A bucket is finished when its members have met in one group or
-    every pair between groups has been tested; the size up to which all pairs are tested grows until no bucket is left.
+    links. First every bucket's members are compared with its most central one, the node whose buckets are the fullest:
+    for edited copies of one text that is the original, which is nearer to all copies than they are to each other. In a
+    bucket that is still in several groups, only members outside the largest group are compared with the others: all of
+    them when they are few, else random ones, four times as many in every further round. A bucket is finished when its
+    members have met in one group or every pair between groups has been tested.
     """
-    groups, tested = None, None
+    sizes = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = write_and_read(buckets.join(sizes, "key"), "buckets")
+    central = shared.groupBy("node").agg(F.sum("n").alias("central"))
+    rows = write_and_read(shared.join(central, "node").select("key", "node", "central"), "buckets")
+    most = lambda *names: F.max(F.struct("central", *names)).alias("lead")
+    leaders = rows.groupBy("key").agg(most("node")).select("key", "lead.node", F.lit(None).cast("long").alias("root"))
+    tested = write_and_read(_pairs(rows.withColumn("root", F.lit(0)), leaders), "pairs")
+    groups = connected_groups(confirm(tested))
     for salt in count():
-        sizes = write_and_read(buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-            "key", (F.col("n") <= SMALL_BUCKET * 8 ** salt).alias("small")), "bucket_sizes")
-        if sizes.isEmpty():
-            return connected_groups(buckets.select(F.col("node").alias("a"), F.col("node").alias("b"))) if groups is None else groups
-        buckets = write_and_read(buckets.join(sizes, "key").select("key", "node", "small"), "buckets")
-        # Exclusive or with a fixed mask orders the nodes anew in every round and can be undone.
-        mask = F.xxhash64(F.lit(salt))
+        rows = _open_buckets(rows, groups)
+        if rows.isEmpty():
+            return groups
+        largest = rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
+            F.max(F.struct("n", "root"))["root"].alias("main"), F.sum("n").alias("all"), F.max("n").alias("n"))
+        outside = write_and_read(rows.join(largest, "key").where("root != main").withColumn(
+            "few", F.col("all") - F.col("n") <= SMALL_BUCKET * 8 ** salt), "outside")
         slot = F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(4 ** salt)).alias("slot")
-        leaders = buckets.where("not small").groupBy("key", slot).agg(F.min(F.col("node").bitwiseXOR(mask)).alias("lead")).select(
-            "key", F.col("lead").bitwiseXOR(mask).alias("lead")).unionByName(
-            buckets.where("small").select("key", F.col("node").alias("lead")))
-        rows = buckets.join(leaders, "key").where("node < lead or (node > lead and not small)")
-        pairs = rows.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
-        if groups is not None:
-            pairs = _between_groups(pairs, groups).select("a", "b").join(tested, ["a", "b"], "left_anti")
-        pairs = write_and_read(pairs, "pairs")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        found = write_and_read(confirm(pairs), "confirmed")
-        groups = connected_groups(found) if groups is None else _merged(groups, found)
-        buckets = _open_buckets(buckets.where("not small").select("key", "node"), groups)
+        leaders = outside.where("few").select("key", "node", "root").unionByName(
+            outside.where("not few").groupBy("key", slot).agg(most("node", "root")).select("key", "lead.node", "lead.root"))
+        pairs = write_and_read(_pairs(rows, leaders).join(tested, ["a", "b"], "left_anti"), "pairs")
+        tested = tested.unionByName(pairs)
+        groups = _merged(groups, write_and_read(confirm(pairs), "confirmed"))
+        rows = rows.join(outside.where("not few").select("key").distinct(), "key", "left_semi").drop("root")
+
+
+def _pairs(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of each leader and the members of its bucket that are in other groups."""
+    lead = leaders.select("key", F.col("node").alias("lead"), F.col("root").alias("lead_root"))
+    both = rows.join(lead, "key").where("node != lead and (lead_root is null or root != lead_root)")
+    return both.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct()
 
 
 def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -154,9 +126,8 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     return write_and_read(moved.unionByName(joined.join(groups, "node", "left_anti")), "groups")
 
 
-def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The buckets whose members are in more than one group."""
-    rows = write_and_read(buckets.join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "buckets")
-    keys = write_and_read(rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
-        "low != high").select("key"), "open_keys")
-    return rows.join(keys, "key", "left_semi").select("key", "node")
+def _open_buckets(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of buckets whose members are in more than one group, with these as ``root``."""
+    rows = write_and_read(rows.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")), "buckets")
+    keys = rows.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
+    return write_and_read(rows.join(keys, "key", "left_semi"), "open_buckets")
