@@ -3,7 +3,7 @@
     python -m dnsgrid <job> <data_dir> [key=value ...] [--show N] [--save PATH]
 
 ``job`` is a function of ``dnsgrid.plans.warehouse``, ``reports``,
-``streams`` or ``monitoring`` (for example ``top_clients``); key=value
+``streams``, ``monitoring`` or ``nightly`` (for example ``top_clients``); key=value
 pairs become keyword arguments (integers are converted).  ``--show`` prints
 the first N result rows, ``--save`` writes the result as parquet.
 """
@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from dnsgrid.plans import monitoring, reports, streams, warehouse
+from dnsgrid.plans import monitoring, nightly, reports, streams, warehouse
 from dnsgrid.session import build_session
 
-_MODULES = (warehouse, reports, streams, monitoring)
+_MODULES = (warehouse, reports, streams, monitoring, nightly)
 
 
 def jobs() -> dict:
