@@ -202,7 +202,7 @@ def write_archive(encoded: DataFrame, path: str, runs: int | None = None) -> Non
     bounds = encoded.approxQuantile("doc_id", [i / runs for i in range(1, runs)], 0.1 / runs) if runs > 1 else []
     run = F.size(F.filter(F.lit(sorted({int(b) for b in bounds})).cast("array<long>"), lambda b: b < F.col("doc_id")))
     map_rows(encoded.select("doc_id", "ids"), packed, "doc_id long, n long, bits binary, checkpoints binary").withColumn(
-        "run", run).repartition(runs, "run").sortWithinPartitions("run", "doc_id").mapInPandas(
+        "run", run).repartitionById(runs, F.col("run")).sortWithinPartitions("run", "doc_id").mapInPandas(
         blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
 
 
