@@ -164,3 +164,25 @@ def domain_groups(history: DataFrame, max_domains: int | None = None) -> DataFra
         "domain", F.coalesce("root", "domain").alias("group_name"), "answers")
     sizes = named.groupBy("group_name").agg(F.count(F.lit(1)).alias("group_size"))
     return named.join(sizes, "group_name").select("domain", "group_name", "group_size", "answers")
+
+
+def hourly_requests(log: DataFrame) -> DataFrame:
+    """(dns_ip, hour, cnt): requests per resolver and hour, hours counted from 1970 in UTC; rows without a valid time go."""
+    hour = F.floor(F.unix_seconds(event_time("time")) / 3600).alias("hour")
+    return log.where("dns_ip is not null").select("dns_ip", hour).where("hour is not null").groupBy("dns_ip", "hour").agg(
+        F.count(F.lit(1)).alias("cnt"))
+
+
+def hour_baseline(hourly: DataFrame, days: int = 7) -> DataFrame:
+    """(dns_ip, hour_start, cnt, usual): every resolver's requests in every hour of the days that have any.
+
+    ``usual`` is the median at the same hour of the ``days`` (an odd number) such days before, null when there are fewer.
+    """
+    log_days = hourly.agg(F.collect_set(F.floor(F.col("hour") / 24)))
+    every = hourly.select("dns_ip").distinct().select("dns_ip", F.explode(log_days.scalar()).alias("day")).select(
+        "dns_ip", F.explode(F.sequence(F.col("day") * 24, F.col("day") * 24 + 23)).alias("hour"))
+    filled = every.join(hourly, ["dns_ip", "hour"], "left").select("dns_ip", "hour", F.coalesce("cnt", F.lit(0)).alias("cnt"))
+    before = Window.partitionBy("dns_ip", F.pmod("hour", F.lit(24))).orderBy("hour").rowsBetween(-days, -1)
+    counts = F.sort_array(F.collect_list("cnt").over(before))
+    return filled.select("dns_ip", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "cnt",
+                         F.when(F.size(counts) == days, F.get(counts, F.lit(days // 2))).alias("usual"))

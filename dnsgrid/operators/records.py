@@ -105,6 +105,12 @@ def to_ods(df: DataFrame) -> DataFrame:
     return with_date_parts(filter_dated(df)).select(*ODS_COLUMNS)
 
 
+def lacking_records(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """ODS rows of the different dated ``records`` that ``stored`` lacks, compared as text with null equal to ''."""
+    filled = lambda df: df.select(*[F.coalesce(c, F.lit("")).alias(c) for c in BASE_FIELDS])
+    return to_ods(filled(records).dropDuplicates(BASE_FIELDS)).join(filled(stored), BASE_FIELDS, "left_anti")
+
+
 def normalize_log(df: DataFrame) -> DataFrame:
     """Lower-case domain and authority record; missing texts become ''.
 
