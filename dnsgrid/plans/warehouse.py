@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dnsgrid.operators import networks
+from dnsgrid.operators.erasure import erase_clients
 from dnsgrid.operators.geo import enrich_client_geo
 from dnsgrid.operators.history import address_history, locate_at_request_time as locate_requests
 from dnsgrid.operators.layout import LOOKUP_PARTS, compact_day as compact_one_day, lookup_rows, write_for_lookup
@@ -132,3 +135,25 @@ def lookup_detail_rows(spark: SparkSession, data_dir: str, clients: list[str] |
               else spark.createDataFrame([(c,) for c in clients], "address string"))
     wanted = None if domains is None else spark.createDataFrame([(d,) for d in domains], "domain string")
     return lookup_rows(spark, path, DWD_SCHEMA, listed, wanted, parts)
+
+
+def erase_listed_clients(spark: SparkSession, data_dir: str, clients: list[str] | None = None,
+                         tables: dict[str, str] | None = None) -> DataFrame:
+    """Remove every record of clients that must be forgotten from the stored tables; returns rows removed and kept per day.
+
+    ``clients`` are by default the watch list's. ``tables`` names the folders of the stored tables 'raw', 'detail' and
+    'full_detail'; without it, all three are built from ``dns_ods`` first.
+    """
+    schemas = {"raw": ODS_SCHEMA, "detail": DWD_SCHEMA, "full_detail": DWD_FULL_SCHEMA}
+    if tables is None:
+        folder = common.output_dir(spark, None, "erasure")
+        tables = {name: f"{folder}/{name}" for name in schemas}
+        write_partitioned(common.ods(spark, data_dir), tables["raw"])
+        write_partitioned(common.dwd(spark, data_dir), tables["detail"])
+        write_partitioned(common.dwd_full(spark, data_dir), tables["full_detail"])
+    if clients is None:
+        listed = listed_addresses(read_table(spark, data_dir, "watchlist", ["kind", "address"]), "client")
+    else:
+        listed = spark.createDataFrame([(c.strip(),) for c in sorted(set(clients))], "address string").distinct()
+    found = [erase_clients(listed, path, schemas[name]).select(F.lit(name).alias("table_name"), "*") for name, path in tables.items()]
+    return reduce(DataFrame.unionByName, found)
