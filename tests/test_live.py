@@ -110,6 +110,24 @@ def test_pairs_of_both_topics_do_not_depend_on_batches(spark, workdir):
     assert found[0].count() == pairs > 0 and found[0].exceptAll(found[1]).isEmpty()
 
 
+def test_busy_client_is_compared_with_near_records_only(spark, workdir):
+    records = [("10.0.0.1", "a.com", 30 * i, 0, topic) for i in range(300) for topic in ("dns-json", "dns-pipe")]
+    source = _messages(spark, f"{workdir}/in", records, 1)
+    compared = []
+    start = monitoring._append
+
+    def watched(pairs, *places):
+        keys = pairs._jdf.queryExecution().analyzed().toString()
+        compared.append("json_span" in keys and "pipe_span" in keys)
+        start(pairs, *places)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(monitoring, "_append", watched)
+        found = monitoring.requests_on_both_topics(spark, workdir, 30, source=file_messages(spark, source))
+    assert found.count() == 300 + 2 * 299 and compared == [True]
+    assert found.select("json_offset", "pipe_offset").distinct().count() == found.count()
+
+
 def test_redelivered_messages_are_dropped_across_batches(spark, workdir):
     first = ("10.0.0.1", "a.com", 0, 0, "dns-json")
     again = lambda s: (*first[:3], s, "dns-json")
