@@ -19,8 +19,9 @@ from dnsgrid.sources.tables import read_partitioned
 def erase_clients(listed: DataFrame, path: str, schema: StructType) -> DataFrame:
     """Remove the rows of ``listed`` clients (distinct ``address``) from the day-partitioned table in ``path``.
 
-    Returns (year, month, day, removed, kept) for every day that lost rows; only these days are written again. They are
-    staged before anything is replaced, so a run that broke off can be repeated until it returns no rows.
+    Returns (year, month, day, removed, kept) for every day that lost rows; only these days are written again, straight
+    from their own files: Spark puts the new files in place when all are written, so a run that broke off can be repeated
+    until it returns no rows.
     """
     spark = listed.sparkSession
     rows = read_partitioned(spark, path, schema).withColumn("_client", strip_whitespace("client_ip"))
@@ -30,7 +31,7 @@ def erase_clients(listed: DataFrame, path: str, schema: StructType) -> DataFrame
     days = counts.select(*[F.col(c).alias(f"_{c}") for c in DATE_PARTS])
     same_day = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in DATE_PARTS])
     left = marked.where("_listed is null").join(days, same_day, "left_semi").select(*schema.fieldNames())
-    replace_partitions(write_and_read(left, "kept_rows").hint("rebalance", *DATE_PARTS), path)
+    replace_partitions(left, path)
     for day in counts.where("kept = 0").select(*DATE_PARTS).collect():  # no row is left to replace these partitions
         empty_partition(spark, path, schema, day.asDict())
     return counts

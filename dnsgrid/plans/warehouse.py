@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from dnsgrid.operators import networks
 from dnsgrid.operators.erasure import erase_clients
-from dnsgrid.operators.geo import enrich_client_geo
+from dnsgrid.operators.geo import enrich_both_geo, enrich_client_geo
 from dnsgrid.operators.history import address_history, locate_at_request_time as locate_requests
 from dnsgrid.operators.layout import LOOKUP_PARTS, compact_day as compact_one_day, lookup_rows, write_for_lookup
-from dnsgrid.operators.records import parse_json_log, to_ods
+from dnsgrid.operators.records import filter_resolved, parse_json_log, to_ods
 from dnsgrid.operators.reports import day_slice, listed_addresses, top_domains_in_country
 from dnsgrid.plans import common
 from dnsgrid.plans.reports import DEFAULT_DAY, DEFAULT_MONTH, DEFAULT_YEAR
@@ -149,8 +149,9 @@ def erase_listed_clients(spark: SparkSession, data_dir: str, clients: list[str]
         folder = common.output_dir(spark, None, "erasure")
         tables = {name: f"{folder}/{name}" for name in schemas}
         write_partitioned(common.ods(spark, data_dir), tables["raw"])
-        write_partitioned(common.dwd(spark, data_dir), tables["detail"])
-        write_partitioned(common.dwd_full(spark, data_dir), tables["full_detail"])
+        raw, index = read_partitioned(spark, tables["raw"], ODS_SCHEMA), common.range_index(spark, data_dir)
+        write_partitioned(enrich_client_geo(raw, index), tables["detail"], gather=False)
+        write_partitioned(enrich_both_geo(filter_resolved(raw), index), tables["full_detail"], gather=False)
     if clients is None:
         listed = listed_addresses(read_table(spark, data_dir, "watchlist", ["kind", "address"]), "client")
     else:

@@ -15,13 +15,15 @@ CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str] | None = None,
-                      fmt: str = "parquet", mode: str = "append") -> None:
+                      fmt: str = "parquet", mode: str = "append", gather: bool = True) -> None:
     """Write a day-partitioned table (dynamic partitions from the rows).
 
     Rows are brought together by partition first, large partitions in several
     tasks, so each day gets few files however many tasks computed it.
+    ``gather=False`` saves this shuffle for rows that come from a table with the same partitions.
     """
-    (df.hint("rebalance", *(partition_cols or DATE_PARTS)).write.format(fmt).mode(mode).partitionBy(*(partition_cols or DATE_PARTS)).save(path))
+    rows = df.hint("rebalance", *(partition_cols or DATE_PARTS)) if gather else df
+    (rows.write.format(fmt).mode(mode).partitionBy(*(partition_cols or DATE_PARTS)).save(path))
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str] | None = None,

@@ -34,3 +34,11 @@ def test_only_listed_clients_go(spark, workdir):
     assert left() == sorted([rows[2], rows[3], rows[5]], key=str)
     assert set(os.listdir(f"{raw}/year=2026/month=03/day=x%2F")) == untouched
     assert erase() == [] and len(left()) == 3
+
+
+def test_only_the_raw_table_is_shuffled(spark, workdir, sf0001, monkeypatch):
+    gathered = []
+    write = warehouse.write_partitioned
+    monkeypatch.setattr(warehouse, "write_partitioned", lambda df, path, **how: gathered.append(how.get("gather", True)) or write(df, path, **how))
+    warehouse.erase_listed_clients(spark, sf0001)
+    assert gathered == [True, False, False]
