@@ -146,3 +146,12 @@ def test_line_dedup_of_unspaced_and_short_lines(spark):
             (6, "All rights reserved."), (7, "all rights reserved"), (8, "---"), (9, "---")]
     got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r["doc_id"] for r in got.where("n_dropped_lines > 0").collect()} == {4, 5, 7}
+
+
+def test_lines_with_two_common_long_words_do_not_meet(spark):
+    rng = random.Random(10)
+    rows = [(i, " ".join(["responsibilities", "administrations", *_words(rng, 20)])) for i in range(60)]
+    docs = spark.createDataFrame(rows + [(60, rows[5][1] + " end")], "doc_id long, text string")
+    met = {r["node"] for r in line_dedup.meetings(line_dedup.occurrences(docs)).collect()}
+    ids = {r["doc_id"]: r["line_id"] for r in line_dedup.occurrences(docs).collect()}
+    assert met == {ids[5], ids[60]}
