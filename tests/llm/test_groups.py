@@ -3,12 +3,14 @@
 import base64
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dnsgrid.llm import common, domain_mixing, line_dedup, near_duplicates, vector_search, web_archive
+from dnsgrid.operators.geo import write_and_read
 from dnsgrid.session import new_run_dir
 
 
@@ -155,3 +157,14 @@ def test_lines_with_two_common_long_words_do_not_meet(spark):
     met = {r["node"] for r in line_dedup.meetings(line_dedup.occurrences(docs)).collect()}
     ids = {r["doc_id"]: r["line_id"] for r in line_dedup.occurrences(docs).collect()}
     assert met == {ids[5], ids[60]}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before = files()
+    assert write_and_read(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts").count() == 7
+    until = time.monotonic() + 20
+    while (left := {f for f in files() - before if f.endswith(".data")}) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert len(left) <= 1  # the count that reads the table has a shuffle of its own
