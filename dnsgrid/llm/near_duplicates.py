@@ -100,9 +100,6 @@ def group_documents(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY)
     distinct = sketches.select("doc_id", "bands", "n_shingles").join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        size = lambda c: distinct.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"{c}_size"))
-        pairs = write_and_read(pairs.join(size("a"), "a").join(size("b"), "b").where(
-            F.least("a_size", "b_size") >= least_similarity * F.greatest("a_size", "b_size")).select("a", "b"), "compared")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         compared = write_and_read(sketches.select("doc_id", "shingles").join(wanted, "doc_id", "left_semi"), "shingles")
         side = lambda c: compared.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_shingles"))
@@ -111,7 +108,9 @@ def group_documents(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY)
         return pairs.join(side("a"), "a").join(side("b"), "b").where(both >= least_similarity * union).select("a", "b")
 
     buckets = distinct.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"))
-    groups = linked_in_buckets(buckets, confirm).select(F.col("node").alias("first"), "root")
+    sizes = distinct.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("traits"))
+    groups = linked_in_buckets(buckets, confirm, sizes, lambda a, b: F.least(a, b) >= least_similarity * F.greatest(a, b)).select(
+        F.col("node").alias("first"), "root")
     classes = members.join(groups, "first", "left").select("doc_id", F.coalesce("root", "first").alias("class_id"))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(classes.distinct(), "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -159,6 +159,32 @@ def test_lines_with_two_common_long_words_do_not_meet(spark):
     assert met == {ids[5], ids[60]}
 
 
+def test_impossible_pairs_are_not_compared(spark):
+    buckets = spark.range(40).select(F.lit(1).cast("long").alias("key"), F.col("id").alias("node"))
+    traits = buckets.select("node", (F.col("node") % 20).alias("traits"))
+    seen = []
+
+    def confirm(pairs):
+        seen.extend(pairs.collect())
+        return pairs
+
+    got = dict(common.linked_in_buckets(buckets, confirm, traits, lambda a, b: a == b).collect())
+    assert got == {i: i % 20 for i in range(40)} and {b - a for a, b in seen} == {20}
+
+
+def test_word_sets_drop_only_lines_that_differ(spark):
+    rng = random.Random(11)
+    common_words, rows = _words(rng, 40), []
+    for kept in range(0, 41, 2):
+        for size in (40, 36):
+            rows.append((" ".join(common_words), " ".join(common_words[:min(kept, size)] + _words(rng, size - min(kept, size)))))
+    rows += [("one two", "two one"), ("x" * 30, "x" * 29 + "y")]
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    may = line_dedup.may_be_similar(line_dedup.word_traits(F.col("a")), line_dedup.word_traits(F.col("b")), 0.8)
+    found = pairs.select(may.alias("may"), line_dedup.same_words("a", "b").alias("same")).collect()
+    assert all(r.may for r in found if r.same) and sum(not r.may for r in found) >= 12
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
