@@ -70,7 +70,8 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def linked_in_buckets(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame], traits: DataFrame | None = None,
-                      possible: Callable[[Column, Column], Column] = lambda a, b: F.lit(True)) -> DataFrame:
+                      possible: Callable[[Column, Column], Column] = lambda a, b: F.lit(True),
+                      split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None) -> DataFrame:
     """Connected groups among nodes that share buckets, as rows (node, root).
 
     ``buckets`` has rows (key, node) of integers. ``confirm`` gets new pairs (a, b), a < b, and returns those that are true
@@ -82,6 +83,10 @@ def linked_in_buckets(buckets: DataFrame, confirm: Callable[[DataFrame], DataFra
 
     ``traits`` has a row (node, traits) for every node, with a few numbers that tell most unlike nodes apart. Pairs for which
     ``possible`` is false of their traits can't be links and are dropped at once, before ``confirm`` fetches anything.
+
+    ``split`` replaces the buckets that are still in several groups after the first comparison by smaller ones. It gets rows
+    (lead, node) of their members and the node that these were compared with, and returns new buckets and pairs (a, b): all
+    links that are left must be among the pairs or share a new bucket.
     """
     sizes = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = write_and_read(buckets.join(sizes, "key"), "buckets")
@@ -92,6 +97,14 @@ def linked_in_buckets(buckets: DataFrame, confirm: Callable[[DataFrame], DataFra
     leaders = rows.groupBy("key").agg(most("node")).select("key", "lead.node", F.lit(None).cast("long").alias("root"), "lead.traits")
     tested = write_and_read(_pairs(rows.withColumn("root", F.lit(0)), leaders, possible), "pairs")
     groups = connected_groups(confirm(tested))
+    if split:
+        left = _open_buckets(rows, groups)
+        led = left.join(leaders.select("key", F.col("node").alias("lead")), "key").select("lead", "node").distinct()
+        keys, pairs = split(write_and_read(led, "led"))
+        pairs = write_and_read(_between_groups(pairs, groups).select("a", "b").distinct(), "pairs")
+        tested = tested.unionByName(pairs)
+        groups = _merged(groups, write_and_read(confirm(pairs), "confirmed"))
+        rows = keys.join(left.select("node", "central", "traits").dropDuplicates(["node"]), "node")
     for salt in count():
         rows = _open_buckets(rows, groups)
         if rows.isEmpty():

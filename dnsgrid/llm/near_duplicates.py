@@ -88,6 +88,45 @@ def sketch(docs: DataFrame) -> DataFrame:
                     "doc_id long, content binary, bands array<long>, n_shingles int, shingles array<int>")
 
 
+def medoids(led: DataFrame, held: DataFrame) -> DataFrame:
+    """Rows (lead, node) with the most typical member of each set as its new ``lead``.
+
+    It has the fewest shingles in all by which it differs from the others. How often each shingle occurs in the set is enough
+    to tell these sums, so no two members are compared.
+    """
+    rows = led.join(held, "node").select("lead", "node", F.explode("shingles").alias("shingle"))
+    often = rows.groupBy("lead", "shingle").agg(F.count(F.lit(1)).alias("often"))
+    members = led.groupBy("lead").agg(F.count(F.lit(1)).alias("members"))
+    apart = rows.join(often, ["lead", "shingle"]).join(members, "lead").groupBy("lead", "node").agg(
+        F.sum(F.col("members") - 2 * F.col("often")).alias("apart"))
+    typical = apart.groupBy("lead").agg(F.min(F.struct("apart", "node"))["node"].alias("medoid"))
+    return led.join(typical, "lead").select(F.col("medoid").alias("lead"), "node").distinct()
+
+
+def split_by_rest(led: DataFrame, held: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Smaller buckets (key, node) and pairs (a, b) for sets of documents (lead, node), given their ``shingles`` by node.
+
+    Every document is paired with the most typical one of its set. What two documents share lies inside that one or in the rest
+    of both. A document that is no near copy of it shares too little with it to be a near copy of any other through that part
+    alone, unless the other one is shorter. So further near copies share a shingle of their rests, which gives the buckets, or
+    are found by length.
+    """
+    led = write_and_read(medoids(led, held), "led")
+    inside, size = F.size(F.array_intersect("shingles", "lead_shingles")), F.size("shingles")
+    parts = write_and_read(led.join(held, "node").join(held.select(F.col("node").alias("lead"), F.col("shingles").alias("lead_shingles")), "lead").select(
+        "lead", "node", size.alias("size"), F.size("lead_shingles").alias("lead_size"),
+        # The longest document that this one can be a near copy of by shingles of the typical one alone.
+        (F.floor(inside * (1 + least) / least + 1e-6) - size).cast("int").alias("reach"),
+        F.array_except("shingles", "lead_shingles").alias("rest")), "rests")
+    keys = parts.select("lead", "node", F.explode("rest").alias("shingle")).select(F.xxhash64("lead", "shingle").alias("key"), "node").distinct()
+    shortest = F.ceil(least * F.col("size") - 1e-6).cast("int")
+    far = parts.where((F.col("reach") <= F.col("lead_size")) & (F.col("reach") >= shortest)).select(
+        "lead", F.col("node").alias("far"), F.col("size").alias("far_size"), F.explode(F.sequence(shortest, "reach")).alias("size"))
+    short = parts.select("lead", "node", "size", "reach").join(far, ["lead", "size"]).where("far_size <= reach").select("node", "far")
+    pairs = led.select("node", F.col("lead").alias("far")).unionByName(short).where("node != far")
+    return keys, pairs.select(F.least("node", "far").alias("a"), F.greatest("node", "far").alias("b")).distinct()
+
+
 def group_documents(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """Rows (doc_id, class_id): documents linked by chains of near copies share the smallest doc_id among them.
 
@@ -108,8 +147,10 @@ def group_documents(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY)
         return pairs.join(side("a"), "a").join(side("b"), "b").where(both >= least_similarity * union).select("a", "b")
 
     buckets = distinct.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"))
+    held = sketches.select(F.col("doc_id").alias("node"), "shingles")
     sizes = distinct.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("traits"))
-    groups = linked_in_buckets(buckets, confirm, sizes, lambda a, b: F.least(a, b) >= least_similarity * F.greatest(a, b)).select(
+    groups = linked_in_buckets(buckets, confirm, sizes, lambda a, b: F.least(a, b) >= least_similarity * F.greatest(a, b),
+                               lambda led: split_by_rest(led, held, least_similarity)).select(
         F.col("node").alias("first"), "root")
     classes = members.join(groups, "first", "left").select("doc_id", F.coalesce("root", "first").alias("class_id"))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(classes.distinct(), "doc_id", "left").select(

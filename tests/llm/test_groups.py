@@ -194,3 +194,30 @@ def test_stored_tables_leave_no_shuffle_files(spark):
     while (left := {f for f in files() - before if f.endswith(".data")}) and time.monotonic() < until:
         time.sleep(0.2)
     assert len(left) <= 1  # the count that reads the table has a shuffle of its own
+
+
+def test_many_copies_of_one_text_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(12)
+    base, texts = _words(rng, 140), []
+    for i in range(400):
+        words = list(base[:140 - rng.choice([0, 0, 0, 1, 3])])
+        for at in rng.sample(range(len(words)), i % 8):
+            words[at] = _words(rng, 1)[0]
+        texts.append(" ".join(words))
+    sets = [set(near_duplicates.shingles(t)[0].tolist()) for t in texts]
+    root = list(range(400))
+    for b in range(400):
+        for a in range(b):
+            if root[a] != root[b] and (both := len(sets[a] & sets[b])) >= 0.8 * (len(sets[a]) + len(sets[b]) - both):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    compared, pairs = [], common._pairs
+
+    def counted(*args):
+        found = write_and_read(pairs(*args), "counted")
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(common, "_pairs", counted)
+    got = dict(near_duplicates.group_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert got == dict(enumerate(root)) and len(set(root)) > 50 and sum(compared) < 20_000
