@@ -8,6 +8,7 @@ of a block decode in step. Spark writes and reads both folders, so any store tha
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +26,25 @@ END_ID = 1
 MOST_BITS = 16
 CHECKPOINT_IDS = 256
 BLOCK_IDS = 1 << 20
+# A character that is one token of its own between blanks.
+SEPARATOR = "~"
+WORD_AND_MARKS = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿА-я]+)([!-&(-/:-@\[-`{-~]*)")
 BLOCK_SCHEMA = "run int, inner long, n long, doc_ids binary, n_tokens binary, checkpoints binary, bits binary"
 
 
 def pieces(text: str) -> list[str]:
-    """Blank-separated pieces: the vocabulary drops white space and never joins tokens across it."""
-    return [p for p in text.split(" ") if p]
+    """Pieces between blanks and line ends: the vocabulary drops white space and never joins tokens across it."""
+    return [p for p in text.replace("\n", " ").split(" ") if p]
+
+
+def word_and_marks(piece: str) -> tuple[str, ...]:
+    """A word in lower case and the marks after it, or the piece as it is.
+
+    The vocabulary ignores case and never joins letters and marks, except after an apostrophe. Other alphabets are left
+    out, as some of their letters become several characters in lower case or when normalised.
+    """
+    found = WORD_AND_MARKS.fullmatch(piece)
+    return (found[1].lower(), found[2]) if found else (piece,)
 
 
 def split_halves(ids: np.ndarray) -> bytes:
@@ -46,7 +60,7 @@ def encode_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFra
     """Rows (doc_id, ids): the token ids of each whole text and then ``end_id``, as from ``split_halves``."""
 
     def work(doc_ids, texts):
-        encoded = cached_encoder(tokenizer, pieces)([t or "" for t in texts])
+        encoded = cached_encoder(tokenizer, pieces, word_and_marks, SEPARATOR)([t or "" for t in texts])
         return [(d, split_halves(np.append(i, end_id))) for d, i in zip(doc_ids, encoded)]
 
     return map_rows(docs.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, ids binary")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from dnsgrid.llm import bpe_codec, language_id, license_notices, quality_rules, token_archive
+from dnsgrid.llm import bpe_codec, language_id, license_notices, quality_rules, token_archive, token_pieces
 from dnsgrid.session import new_run_dir
 
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], bpe_codec.VOCABULARY)
@@ -41,6 +41,20 @@ def test_round_trip_digests(odd_docs):
         assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_new_words_are_encoded_together():
+    library, rng = Tokenizer.from_file(WORD_BPE), random.Random(4)
+    encoder = token_pieces.PieceEncoder(WORD_BPE, token_archive.pieces, token_archive.word_and_marks, token_archive.SEPARATOR)
+    encode, sent = encoder.encode, []
+    encoder.encode = lambda texts: sent.extend(texts) or encode(texts)
+    words = ["".join(rng.choices("abcdeÉß", k=9)) for _ in range(1000)]
+    text = " ".join(w + mark for w in words for mark in ("", ",", ".\n"))
+    assert encoder([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(sent) < 20
+    parts = ["a", "É", "İ", "ß", "Σ", "'s", "'", "~", " ~ ", " ", "\n", "\u0301", "\u0338", "क़", "1", "²", ".", ",", "=", "Й", "<|endoftext|>", "\x1c"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(3000)]
+    assert [i.tolist() for i in encoder(texts)] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_archive_returns_ids_in_order(spark, odd_docs):
     path, library = new_run_dir(spark, "test_archive"), Tokenizer.from_file(WORD_BPE)
     token_archive.archive_round_trip(odd_docs, WORD_BPE, path)
