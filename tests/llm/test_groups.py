@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dnsgrid.llm import common, domain_mixing, line_dedup, near_duplicates, vector_search, web_archive
+from dnsgrid.operators import groups
 from dnsgrid.operators.geo import write_and_read
 from dnsgrid.session import new_run_dir
 
@@ -24,6 +25,14 @@ def test_connected_groups_follow_long_chains(spark):
     assert got == {i: 0 for i in range(201)} | {500: 500, 501: 500, 502: 500}
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(groups, "write_and_read", lambda df, label: stored.append(label) or write_and_read(df, label))
+    got = groups.connected_groups(spark.range(1000).selectExpr("id a", "id + 1 b"))
+    assert got.where("root = 0").count() == 1001
+    assert stored.count("group_step") <= 5
+
+
 def test_near_duplicate_classes(spark):
     rng = random.Random(1)
     base, other = _words(rng, 200), _words(rng, 200)
