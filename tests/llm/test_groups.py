@@ -230,3 +230,22 @@ def test_many_copies_of_one_text_are_not_all_compared(spark, monkeypatch):
     monkeypatch.setattr(common, "_pairs", counted)
     got = dict(near_duplicates.group_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
     assert got == dict(enumerate(root)) and len(set(root)) > 50 and sum(compared) < 20_000
+
+
+def test_ends_of_lines_rule_out_only_unlike_lines(spark):
+    rng = random.Random(8)
+    pairs = []
+    for _ in range(300):
+        line = _words(rng, rng.randint(5, 30))
+        other = [w if rng.random() < 0.75 else rng.choice(["", "new", w[:3], w + "s"]) for w in line]
+        other = other[rng.randint(0, 3):] if rng.random() < 0.5 else _words(rng, 2) + other
+        pairs.append((" ".join(line), " ".join(other)))
+    half = _words(rng, 20)
+    pairs.append((" ".join(half + _words(rng, 20)), " ".join(half + _words(rng, 20))))
+    most = F.floor(0.2 * F.greatest(F.length("a"), F.length("b"))).cast("int")
+    got = spark.createDataFrame(pairs, "a string, b string").select(
+        (F.levenshtein("a", "b") <= most).alias("near"), line_dedup.ends_within("a", "b", most, F.left).alias("starts"),
+        line_dedup.ends_within("a", "b", most, F.right).alias("ends")).collect()
+    assert 50 < sum(r.near for r in got) < 250
+    assert all(r.starts and r.ends for r in got if r.near)
+    assert got[-1].starts and not got[-1].ends
